@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.functions.parsing import parse_month_date, years_before
+from lendspark.operators.staging import MATURED_LOANS_SQL, duck_month
 from lendspark.schema import RAW_COLUMNS
 
 
@@ -93,3 +94,16 @@ def matured_extract(raw: DataFrame, years: int = 5, n: int | None = 100_000, see
         F.col("issue_date") <= F.add_months(F.lit(newest), -12 * years))
     sampled = seeded_sample(matured, n, seed, cols=list(RAW_COLUMNS) + ["issue_date"])
     return load_stamp(sampled, loaded_at) if loaded_at is not None else sampled
+
+
+# ---------------------------------------------------------------------------------------------
+# DuckDB statements.
+
+
+NEWEST_ISSUE_MONTH_SQL = f"""SELECT CAST(max(m) AS DATE) AS newest_issue_date,
+  CAST(max(m) - INTERVAL 60 MONTH AS DATE) AS cutoff_date, count_if(m IS NULL) AS unparsed_rows
+FROM (SELECT {duck_month("issue_d")} AS m FROM loan_extract)"""
+
+# The raw table of a load whose sample keeps every matured row (at most n of them).
+EXTRACT_MATURED_SAMPLE_SQL = f"""SELECT *, TIMESTAMP '2024-01-01 00:00:00' AS _loaded_at
+FROM ({MATURED_LOANS_SQL})"""
