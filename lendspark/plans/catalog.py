@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from lendspark.operators import extract, loads, models, profile, quality, reports, staging
 from lendspark.plans import mart
-from lendspark.sources import inputs
+from lendspark.schema import RAW_COLUMNS
+from lendspark.sources import csv_files, export, inputs
 from lendspark.sources.scratch import new_location
 from lendspark.sources.store import TableStore
 
@@ -376,3 +377,33 @@ def income_quantiles_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_concentration_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.state_concentration_index(_all(spark, data_dir))
+
+
+# -- landed CSV files and the second destination -------------------------------------------------
+
+def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse landed files in one pass, written once and split by partition into rows and quarantine."""
+    store = _store(spark)
+    tagged = csv_files.tag_landed_records(inputs.extract_files(spark, data_dir))
+    store.replace(tagged, "landed_records", partition_by=["quarantined"])
+    stored = store.read("landed_records", schema=tagged.schema)
+    rows = stored.where(~F.col("quarantined")).select("file_id", "record_no", *RAW_COLUMNS)
+    stored.where("quarantined").select("file_id", "record_no", "raw_text").createOrReplaceTempView("landed_quarantine")
+    rows.createOrReplaceTempView("landed_raw_loans")
+    return rows
+
+
+def csv_head_profile(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    rows, _ = csv_files.ingest_landed_files(inputs.extract_files(spark, data_dir), max_records=n)
+    return rows
+
+
+def warehouse_export(spark: SparkSession, data_dir: str, destination: str | None = None,
+                     fmt: str | None = None) -> DataFrame:
+    """Copy the raw loan table of this run to the configured destination and read it back."""
+    conf_dest, conf_fmt = export.configured_destination(spark)
+    destination, fmt = destination or conf_dest, fmt or conf_fmt
+    raw_table = extract_matured_sample(spark, data_dir)
+    if not export.export_table(raw_table, destination, fmt):
+        return spark.createDataFrame([], raw_table.schema)
+    return export.read_export(spark, destination, fmt)
