@@ -75,32 +75,37 @@ def loan_hash() -> Column:
     return surrogate_key(*KEY_COLUMNS)
 
 
-def number_within(df: DataFrame, key: str, order: str, out: str = "rank",
+def number_within(df: DataFrame, keys: str | list[str], order: str, out: str = "rank",
                   salt_chars: int = 3) -> DataFrame:
-    """Number rows 1..k within each ``key`` in ``order`` (a hex digest), split by salt.
+    """Number rows 1..k within each group of ``keys`` in ``order`` (a hex digest), split by salt.
 
-    ``salt_chars`` hex characters of the digest form the salt, so a key is spread over up to
-    16**salt_chars tasks. The result equals row_number() over (partition by key order by
-    order) but never gathers one key's rows in a single task.
+    ``salt_chars`` hex characters of the digest form the salt, so one group is spread over up
+    to 16**salt_chars tasks. The result equals row_number() over (partition by keys order by
+    order) but never gathers one group's rows in a single task.
     """
+    keys = [keys] if isinstance(keys, str) else list(keys)
     salted = df.withColumn("_salt", F.substring(order, 1, salt_chars))
-    counts = salted.groupBy(key, "_salt").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(key).orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(key, "_salt", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(key, "_salt").orderBy(order)
-    return (salted.join(offsets, [key, "_salt"])
+    counts = salted.groupBy(*keys, "_salt").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_salt", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*keys, "_salt").orderBy(order)
+    return (salted.join(offsets, [*keys, "_salt"])
             .withColumn(out, F.col("_offset") + F.row_number().over(within))
             .drop("_salt", "_offset"))
 
 
-def stage_loans(raw: DataFrame, loaded_at: str | None = None) -> DataFrame:
-    """41 staged columns: loan_id, the 39 typed columns and _loaded_at; one row per raw row."""
-    hashed = raw.select(loan_hash().alias("loan_hash"),
+def stage_loans(raw: DataFrame, loaded_at: str | None = None, within: tuple[str, ...] = ()) -> DataFrame:
+    """41 staged columns: loan_id, the 39 typed columns and _loaded_at; one row per raw row.
+
+    ``within`` names columns, such as a delivery file, inside which numbering restarts as if
+    each group were staged alone; they lead the output columns.
+    """
+    hashed = raw.select(*within, loan_hash().alias("loan_hash"),
                         row_digest([c for c in RAW_COLUMNS]).alias("_digest"),
                         *[staged_expr(s, r).alias(s) for s, r in STAGED_FROM_RAW],
                         loaded_at_column(raw, loaded_at).alias("_loaded_at"))
-    numbered = number_within(hashed, "loan_hash", "_digest", out="_rank")
-    return numbered.select(surrogate_key("loan_hash", "_rank").alias("loan_id"),
+    numbered = number_within(hashed, [*within, "loan_hash"], "_digest", out="_rank")
+    return numbered.select(*within, surrogate_key("loan_hash", "_rank").alias("loan_id"),
                            *STAGED_COLUMNS, "_loaded_at")
 
 
@@ -157,19 +162,28 @@ TYPED_LOANS_SQL = (
     f",\n    TIMESTAMP '{DEFAULT_LOADED_AT}' AS _loaded_at\nFROM {{source}}"
 )
 
-# Staged loans with loan_id from {source}.
-STAGED_LOANS_SQL = f"""
-SELECT md5(loan_hash || '-' || CAST(rn AS VARCHAR)) AS loan_id, {", ".join(STAGED_COLUMNS)}, _loaded_at
+def staged_sql(source: str, group_cols: tuple[str, ...] = ()) -> str:
+    """Staged loans with loan_id from ``source``; numbering restarts within ``group_cols``.
+
+    The grouping columns, for example a delivery file, lead the output columns.
+    """
+    lead = "".join(f"{c}, " for c in group_cols)
+    return f"""
+SELECT {lead}md5(loan_hash || '-' || CAST(rn AS VARCHAR)) AS loan_id, {", ".join(STAGED_COLUMNS)}, _loaded_at
 FROM (
-  SELECT *, row_number() OVER (PARTITION BY loan_hash ORDER BY row_digest) AS rn
+  SELECT *, row_number() OVER (PARTITION BY {lead}loan_hash ORDER BY row_digest) AS rn
   FROM (
-    SELECT {DUCK_LOAN_HASH} AS loan_hash, {DUCK_ROW_DIGEST} AS row_digest,
+    SELECT {lead}{DUCK_LOAN_HASH} AS loan_hash, {DUCK_ROW_DIGEST} AS row_digest,
     {DUCK_TYPED_COLUMNS},
     TIMESTAMP '{DEFAULT_LOADED_AT}' AS _loaded_at
-    FROM {{source}}
+    FROM {source}
   )
 )"""
 
+
+# Staged loans with loan_id from {source}.
+STAGED_LOANS_SQL = staged_sql("{source}")
+
 # Matured raw rows of loan_extract with issue_date as DATE.
 MATURED_LOANS_SQL = f"""
 SELECT {DUCK_RAW_COLUMNS}, CAST({_duck_month("issue_d")} AS DATE) AS issue_date
