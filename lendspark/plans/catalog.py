@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendspark.operators import extract, loads, models, profile, quality, reports, staging
+from lendspark.operators import (
+    credit_models,
+    extract,
+    loads,
+    models,
+    profile,
+    quality,
+    reports,
+    scorecard,
+    sketches,
+    staging,
+)
 from lendspark.plans import mart
 from lendspark.schema import RAW_COLUMNS
 from lendspark.sources import csv_files, export, inputs
@@ -407,3 +418,59 @@ def warehouse_export(spark: SparkSession, data_dir: str, destination: str | None
     if not export.export_table(raw_table, destination, fmt):
         return spark.createDataFrame([], raw_table.schema)
     return export.read_export(spark, destination, fmt)
+
+
+# -- scorecard, titles and sketches -----------------------------------------------------------------
+
+def scorecard_woe_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scorecard.scorecard_woe_bins(_matured(spark, data_dir))
+
+
+def information_value_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scorecard.information_value_by_feature(_matured(spark, data_dir))
+
+
+def isotonic_default_by_subgrade(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scorecard.isotonic_default_by_subgrade(_matured(spark, data_dir))
+
+
+def top_employer_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.top_employer_titles(_all(spark, data_dir), n=20)
+
+
+def approx_top_employer_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.heavy_hitter_titles(_all(spark, data_dir), share=0.01)
+
+
+def approx_distinct_zip_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_zip_by_state(_raw(spark, data_dir))
+
+
+def approx_income_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_income_quantiles(staging.typed_loans(_raw(spark, data_dir)))
+
+
+# -- credit models ----------------------------------------------------------------------------------
+
+def _keyed_books(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Stored, keyed staged loans with flags: the matured loans and every loan."""
+    store = _store(spark)
+    raw = _raw(spark, data_dir)
+    store.replace(staging.stage_loans(extract.maturity_filter(raw), LOADED_AT), "matured_stg_loans")
+    store.replace(staging.stage_loans(raw, LOADED_AT), "stg_loans")
+    return (reports.with_flags(store.read("matured_stg_loans")), reports.with_flags(store.read("stg_loans")))
+
+
+def pd_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    matured, every = _keyed_books(spark, data_dir)
+    return credit_models.pd_logistic_model(matured, every)
+
+
+def expected_loss_current_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    matured, every = _keyed_books(spark, data_dir)
+    return credit_models.expected_loss_current_loans(matured, every)
+
+
+def borrower_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, every = _keyed_books(spark, data_dir)
+    return credit_models.borrower_segments_kmeans(every)
