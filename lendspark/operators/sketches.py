@@ -17,6 +17,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from lendspark.functions.shipping import ship_by_value
 
@@ -30,7 +31,7 @@ def normalise_title_text(text: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFKC", text).split()).lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def normalise_title(titles: pd.Series) -> pd.Series:
     return titles.map(normalise_title_text, na_action="ignore")
 
