@@ -176,8 +176,8 @@ SELECT k.ym AS year_month,
   (SELECT count(*) FROM i WHERE i.ym IS NOT DISTINCT FROM k.ym) AS incremental_rows,
   (SELECT count(*) FROM f WHERE f.ym IS NOT DISTINCT FROM k.ym)
     - (SELECT count(*) FROM i WHERE i.ym IS NOT DISTINCT FROM k.ym) AS missing_rows,
-  (SELECT count_if(is_default) FROM f WHERE f.ym IS NOT DISTINCT FROM k.ym) AS full_defaults,
-  (SELECT count_if(is_default) FROM i WHERE i.ym IS NOT DISTINCT FROM k.ym) AS incremental_defaults
+  coalesce((SELECT count_if(is_default) FROM f WHERE f.ym IS NOT DISTINCT FROM k.ym), 0) AS full_defaults,
+  coalesce((SELECT count_if(is_default) FROM i WHERE i.ym IS NOT DISTINCT FROM k.ym), 0) AS incremental_defaults
 FROM k"""
     hw = f"(SELECT max({duck_month('issue_d')}) FROM loan_extract)"
     late = f"""SELECT drop_id, file_name, issue_d, reason FROM (
@@ -193,7 +193,7 @@ FROM k"""
 f AS (SELECT dg, min(drop_id) AS first_id FROM d GROUP BY dg),
 k AS (SELECT DISTINCT {DUCK_LOAN_HASH} AS h FROM loan_extract)
 SELECT file_name, min(received_at) AS received_at, count(*) AS n_rows, count_if(m IS NULL) AS no_issue_month,
-  count_if(m <= {hw}) AS late_rows, count_if(drop_id > first_id) AS redelivered_rows,
+  count_if(coalesce(m <= {hw}, false)) AS late_rows, count_if(drop_id > first_id) AS redelivered_rows,
   count_if(k.h IS NOT NULL) AS known_loan_rows
 FROM d JOIN f USING (dg) LEFT JOIN k ON d.h = k.h GROUP BY file_name"""
     trans = f"""WITH s AS (SELECT {DUCK_LOAN_HASH} AS h, min(loan_status) AS from_status FROM loan_extract

@@ -189,8 +189,8 @@ DATA_QUALITY_REPORT_SQL = f"""WITH c AS (
        f"SELECT 'unique_fct_loans_loan_id', (SELECT count(*) FROM (SELECT loan_id FROM {_FCT} WHERE loan_id IS NOT NULL GROUP BY loan_id HAVING count(*) > 1))",
        f"SELECT 'accepted_values_stg_loans_loan_status', (SELECT count(*) FROM ({CHECK_ACCEPTED_STATUS_SQL}))"]
     + [f"SELECT 'relationships_fct_loans_{k}', (SELECT count(*) FROM {_FCT} f WHERE f.{k} IS NOT NULL AND f.{k} NOT IN (SELECT md5(loan_id) FROM {_STG}))" for k in RELATIONSHIPS]
-    + [f"SELECT 'assert_funded_not_exceeds_loan_amount', count_if(funded_amount > loan_amount) FROM {_STG}",
-       f"SELECT 'assert_interest_rate_in_valid_range', count_if(interest_rate < 0 OR interest_rate > 40) FROM {_STG}"]
+    + [f"SELECT 'assert_funded_not_exceeds_loan_amount', count_if(coalesce(funded_amount > loan_amount, false)) FROM {_STG}",
+       f"SELECT 'assert_interest_rate_in_valid_range', count_if(coalesce(interest_rate < 0 OR interest_rate > 40, false)) FROM {_STG}"]
 ) + """)
 SELECT check_name, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status, failures FROM c"""
 

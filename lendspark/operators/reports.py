@@ -390,7 +390,7 @@ MATURITY_SENSITIVITY_SQL = f"""WITH l AS {_A}, y AS (SELECT unnest(range(0, 6))
 c AS (SELECT years, (SELECT max(issue_date) FROM l) - to_months(12 * years) AS cutoff_date FROM y)
 SELECT CAST(years AS INTEGER) AS years, cutoff_date,
   (SELECT count(*) FROM l WHERE issue_date <= cutoff_date) AS n_loans,
-  (SELECT count_if(is_default) FROM l WHERE issue_date <= cutoff_date) AS n_defaults,
+  coalesce((SELECT count_if(is_default) FROM l WHERE issue_date <= cutoff_date), 0) AS n_defaults,
   CASE WHEN (SELECT count(*) FROM l WHERE issue_date <= cutoff_date) > 0 THEN
     100.0 * (SELECT count_if(is_default) FROM l WHERE issue_date <= cutoff_date)
     / (SELECT count(*) FROM l WHERE issue_date <= cutoff_date) END AS default_rate_pct
