@@ -122,11 +122,16 @@ def build_fct_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_partitioned_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact partitioned by issue month, so month-bounded reads prune to their folders."""
+    """The fact partitioned by issue month, so month-bounded reads prune to their folders.
+
+    The rows are rebalanced on the month before the write: adaptive execution splits a large
+    month over several tasks and merges small ones, so no task writes a whole busy month and
+    months do not scatter into many small files.
+    """
     store = _store(spark)
     fct = models.fct_loans(staging.stage_loans(_raw(spark, data_dir), LOADED_AT))
     out = fct.withColumn("year_month", F.date_format("issue_date", "yyyy-MM"))
-    store.replace(out.repartition("year_month"), "fct_loans", partition_by=["year_month"])
+    store.replace(out.hint("rebalance", "year_month"), "fct_loans", partition_by=["year_month"])
     return store.read("fct_loans", schema=out.schema).select(*out.columns)
 
 

@@ -122,3 +122,21 @@ def test_quarantine_lists_every_reason(spark):
 
 def test_fact_columns_in_order(spark, small):
     assert models.fct_loans(staging.stage_loans(loan_extract(spark, small))).columns == list(FACT_COLUMNS)
+
+
+def test_mart_rerun_adds_nothing_and_a_failed_run_writes_nothing(spark, small, tmp_path):
+    from lendspark.plans import mart
+    store = TableStore(spark, str(tmp_path / "wh"))
+    raw = loan_extract(spark, small)
+    first = {r.check_name: r.failures for r in mart.refresh_loan_mart(spark, raw, store).collect()}
+    facts = store.read("fct_loans").count()
+    again = {r.check_name: r.failures for r in mart.refresh_loan_mart(spark, raw, store).collect()}
+    assert store.read("fct_loans").count() == facts and again == first
+    before = store.live_segments("raw_loans")
+    # made-up export in which no issue month parses
+    broken = raw.withColumn("issue_d", F.lit("n/a"))
+    import pytest
+    with pytest.raises(ValueError):
+        mart.refresh_loan_mart(spark, broken, store)
+    assert store.live_segments("raw_loans") == before
+    assert store.read("fct_loans").count() == facts
