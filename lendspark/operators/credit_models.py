@@ -35,7 +35,7 @@ def pd_features(loans: DataFrame) -> DataFrame:
     return loans.select("*", *cats, *nums, *missing)
 
 
-def pd_pipeline(reg: float = 0.01) -> Pipeline:
+def pd_pipeline(reg: float = 0.1) -> Pipeline:
     cat_cols = [f"cat_{c}" for c in CATEGORICAL]
     num_cols = [f"num_{c}" for c in NUMERIC]
     miss_cols = [f"miss_{c}" for c in ("term_months", "interest_rate", "dti", "revolving_utilization", "annual_income")]
@@ -52,7 +52,7 @@ def pd_pipeline(reg: float = 0.01) -> Pipeline:
     return Pipeline(stages=[indexer, encoder, imputer, numbers, scaler, features, model])
 
 
-def fit_pd_model(train: DataFrame, reg: float = 0.01) -> PipelineModel:
+def fit_pd_model(train: DataFrame, reg: float = 0.1) -> PipelineModel:
     """Fit the default model on staged loans carrying ``is_default``."""
     data = pd_features(train).withColumn("label", F.col("is_default").cast("double"))
     return pd_pipeline(reg).fit(data)
