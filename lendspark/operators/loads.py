@@ -15,7 +15,7 @@ readable and re-running it neither loses nor doubles rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendspark.functions.keys import row_digest
@@ -78,7 +78,7 @@ def late_rows_skipped(drops: DataFrame, high_water) -> DataFrame:
     ``high_water`` is a scalar column or value: the newest issue month of the loaded fact.
     """
     d = parse_month_date("issue_d").cast("timestamp_ntz")
-    mark = high_water if hasattr(high_water, "_jc") else F.lit(high_water)
+    mark = high_water if isinstance(high_water, Column) else F.lit(high_water)
     reason = (F.when(d.isNull(), "no_issue_date")
               .when(d <= mark.cast("timestamp_ntz"), "not_after_high_water"))
     return (drops.select("drop_id", "file_name", "issue_d", reason.alias("reason"))

@@ -331,6 +331,35 @@ def default_timing_curve(loans: DataFrame, horizon: int = 60) -> DataFrame:
         .withColumn("cum_default_pct", pct("cum_defaults", "n_loans"))
 
 
+def vintage_loss_curve(loans: DataFrame, horizon: int = 60) -> DataFrame:
+    """Cumulative net credit loss by months on book, per issue year, for months 0..horizon.
+
+    A defaulted loan's loss counts from its default month (months from issue to last payment,
+    0 without a last payment); losses after the horizon are not counted. The share is of the
+    vintage's funded amount.
+    """
+    issued = loans.where(F.col("issue_date").isNotNull()).withColumn("issue_year", F.year("issue_date"))
+    per_year = issued.groupBy("issue_year").agg(
+        n_loans(), F.sum(zero_null("funded_amount")).alias("funded"))
+    months = (F.when(F.col("last_payment_date").isNull(), F.lit(0))
+              .otherwise(month_index("last_payment_date") - month_index("issue_date")))
+    losses = (issued.where(F.col("is_default"))
+              .select("issue_year", F.greatest(months, F.lit(0)).alias("month"), net_loss().alias("_loss"))
+              .where(F.col("month") <= horizon)
+              .groupBy("issue_year", "month").agg(F.sum("_loss").alias("_loss")))
+    grid = per_year.select("issue_year", "n_loans", "funded",
+                           F.explode(F.sequence(F.lit(0), F.lit(horizon))).alias("month"),
+                           F.lit(0.0).alias("_loss"))
+    cells = (grid.unionByName(losses.withColumn("n_loans", F.lit(None).cast("bigint"))
+                              .withColumn("funded", F.lit(None).cast("double")))
+             .groupBy("issue_year", "month")
+             .agg(F.max("n_loans").alias("n_loans"), F.max("funded").alias("funded"), F.sum("_loss").alias("_loss")))
+    running = Window.partitionBy("issue_year").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return (cells.select("issue_year", F.col("month").cast("int").alias("month"), "n_loans", "funded",
+                         F.sum("_loss").over(running).alias("cum_net_loss"))
+            .withColumn("cum_loss_pct", F.when(F.col("funded") != 0, pct("cum_net_loss", "funded"))))
+
+
 # ---------------------------------------------------------------------------------------------
 # DuckDB statements of the reports.
 
@@ -511,3 +540,16 @@ def rate_by_grade_describe(loans: DataFrame) -> DataFrame:
                 F.min(r).alias("min"), F.percentile(r, [0.25, 0.5, 0.75]).alias("_q"), F.max(r).alias("max")))
     return agg.select("grade", "n_rates", "mean", "std", "min", F.col("_q")[0].alias("p25"),
                       F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max")
+
+
+VINTAGE_LOSS_CURVE_SQL = f"""WITH v AS (SELECT year(issue_date) AS issue_year, count(*) AS n_loans,
+    sum(coalesce(funded_amount, 0)) AS funded FROM {_M} WHERE issue_date IS NOT NULL GROUP BY 1),
+d AS (SELECT year(issue_date) AS issue_year, greatest(CASE WHEN last_payment_date IS NULL THEN 0
+        ELSE {_MI.format("last_payment_date")} - {_MI.format("issue_date")} END, 0) AS dm, {_NET_LOSS} AS loss
+      FROM {_M} WHERE is_default AND issue_date IS NOT NULL),
+m AS (SELECT unnest(range(0, 61)) AS month)
+SELECT CAST(v.issue_year AS INTEGER) AS issue_year, CAST(m.month AS INTEGER) AS month, v.n_loans, v.funded,
+  coalesce((SELECT sum(loss) FROM d WHERE d.issue_year = v.issue_year AND d.dm <= m.month), 0) AS cum_net_loss,
+  CASE WHEN v.funded <> 0 THEN 100.0 * coalesce((SELECT sum(loss) FROM d WHERE d.issue_year = v.issue_year
+    AND d.dm <= m.month), 0) / v.funded END AS cum_loss_pct
+FROM v, m"""

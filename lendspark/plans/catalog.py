@@ -353,6 +353,10 @@ def default_timing_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.default_timing_curve(_matured(spark, data_dir))
 
 
+def vintage_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.vintage_loss_curve(_matured(spark, data_dir))
+
+
 # -- reports over every loan -----------------------------------------------------------------------
 
 def vintage_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
