@@ -166,14 +166,11 @@ def check_interest_rate_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    store, stg, _ = _checked_models(spark, data_dir)
-    for name, build in (("fct_loans", models.fct_loans), ("dim_borrowers", models.dim_borrowers),
-                        ("dim_credit_profile", models.dim_credit_profile),
-                        ("dim_loan_product", models.dim_loan_product)):
-        store.replace(build(stg), name)
-    dims = {"borrower_id": store.read("dim_borrowers"), "credit_profile_id": store.read("dim_credit_profile"),
-            "product_id": store.read("dim_loan_product")}
-    return quality.data_quality_report(stg, store.read("fct_loans"), dims)
+    """The 17 checks over staged loans stored once, and the fact and dimensions projected from them."""
+    _, stg, fct = _checked_models(spark, data_dir)
+    dims = {"borrower_id": models.dim_borrowers(stg), "credit_profile_id": models.dim_credit_profile(stg),
+            "product_id": models.dim_loan_product(stg)}
+    return quality.data_quality_report(stg, fct, dims)
 
 
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
