@@ -112,6 +112,15 @@ def read_csv(spark: SparkSession, path: str, infer: bool = False, multi_line: bo
             .csv(path))
 
 
+def csv_head(spark: SparkSession, path: str, n: int = 100_000) -> DataFrame:
+    """The first n records of a CSV file, for a quick profile.
+
+    Record order is file order only for one file read in one task (multi-line reading keeps a
+    file whole); across several files the n records come from whichever files Spark reads first.
+    """
+    return read_csv(spark, path, multi_line=True).limit(n)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write CSV with a header, keeping outer spaces in values, replacing the folder."""
     (df.write.mode("overwrite").option("header", True).option("escape", '"')

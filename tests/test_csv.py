@@ -74,3 +74,11 @@ def test_csv_round_trip_on_disk(spark, tmp_path):
     csv_files.write_csv(df, path)
     back = csv_files.read_csv(spark, path).select(*cols).collect()
     assert [tuple(r) for r in back] == data
+
+
+def test_csv_head_reads_the_first_records(spark, tmp_path):
+    path = str(tmp_path / "one.csv")
+    with open(path, "w", newline="") as f:
+        f.write("loan_amnt,desc\n" + "".join(f'{i},"note {i}\nmore"\n' for i in range(50)))
+    rows = csv_files.csv_head(spark, path, n=7).collect()
+    assert [r.loan_amnt for r in rows] == [str(i) for i in range(7)]

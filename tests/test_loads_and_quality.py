@@ -140,3 +140,10 @@ def test_mart_rerun_adds_nothing_and_a_failed_run_writes_nothing(spark, small, t
         mart.refresh_loan_mart(spark, broken, store)
     assert store.live_segments("raw_loans") == before
     assert store.read("fct_loans").count() == facts
+
+
+def test_borrower_dimension_by_join_equals_projection(spark, small):
+    stg = staging.stage_loans(loan_extract(spark, small))
+    joined = models.dim_borrowers_from(stg, models.borrower_employment(stg))
+    direct = models.dim_borrowers(stg)
+    assert joined.exceptAll(direct).count() == 0 and direct.exceptAll(joined).count() == 0
