@@ -97,8 +97,9 @@ def loss_given_default(matured: DataFrame) -> DataFrame:
 def expected_loss_current_loans(matured: DataFrame, every: DataFrame) -> DataFrame:
     """Expected loss of each open loan: pd x loss given default of its grade x outstanding.
 
-    A grade without defaulted matured loans takes the book-wide loss given default. The
-    per-grade table has one row per grade, so it is broadcast.
+    A grade without defaulted matured loans takes the book-wide loss given default. Grades are
+    free text, so the per-grade table has no fixed bound; adaptive execution broadcasts it
+    when its measured size is small.
     """
     model = fit_pd_model(matured)
     open_loans = every.where(F.col("risk_status").isin(*OPEN_STATUSES))
@@ -106,7 +107,7 @@ def expected_loss_current_loans(matured: DataFrame, every: DataFrame) -> DataFra
     book = matured.where(F.col("is_default")).select(
         F.try_divide(F.sum(net_loss()), F.sum(F.coalesce(F.col("funded_amount"), F.lit(0.0))))).scalar()
     lgd = loss_given_default(matured)
-    joined = scored.join(F.broadcast(lgd), scored["grade"].eqNullSafe(lgd["grade"]), "left").drop(lgd["grade"])
+    joined = scored.join(lgd, scored["grade"].eqNullSafe(lgd["grade"]), "left").drop(lgd["grade"])
     rate = F.coalesce(F.col("lgd"), book)
     outstanding = F.coalesce(F.col("outstanding_principal"), F.lit(0.0))
     return joined.select("loan_id", "grade", "risk_status", "pd", rate.alias("lgd"),

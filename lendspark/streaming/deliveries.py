@@ -124,11 +124,12 @@ def dedup_rows(stream: DataFrame, watermark: str = "30 days") -> DataFrame:
 
 
 def start_dedup(spark: SparkSession, landing: str, schema: StructType, sink: str, checkpoint: str,
-                files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+                files_per_batch: int | None = 64, available_now: bool = True) -> StreamingQuery:
     """Write non-re-delivered rows to a Parquet sink; the file sink commits each batch once.
 
     Rows of one record are ordered by drop_id inside each micro-batch, so a micro-batch may
-    take several files.
+    take several files; ``files_per_batch`` bounds how many, and with it how many copies of
+    one record a single task handles per batch.
     """
     rows = dedup_rows(delivery_stream(spark, landing, schema, files_per_batch=files_per_batch))
     writer = (rows.writeStream.format("parquet").option("path", sink)
