@@ -93,23 +93,37 @@ def start_fact_append(spark: SparkSession, landing: str, schema: StructType, sto
 # -- dropping re-deliveries ---------------------------------------------------------------------
 
 def _redelivery_filter(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep rows whose record was not seen within the previous 30 days of arrival time."""
+    """Keep rows whose record was not seen within the previous 30 days of arrival time.
+
+    Copies of a record that arrive together (same arrival time) are re-deliveries of the one
+    with the smallest drop_id, so only that row per arrival time is kept while the record's
+    rows stream past; memory grows with distinct arrival times, not with copies. The kept
+    rows are then tested in arrival order against the last sighting. Delivery positions
+    (drop_id) follow arrival order, as the feed delivers files in order.
+    """
     if state.hasTimedOut:
         state.remove()
         return
-    last_seen = pd.Timestamp(state.get[0], unit="us") if state.exists else None
+    window_us = int(REDELIVERY_WINDOW.value // 1000)
+    last_seen = state.get[0] if state.exists else None
+    firsts: dict[int, pd.DataFrame] = {}
     for pdf in batches:
-        pdf = pdf.sort_values("drop_id", kind="stable")
-        keep = []
-        for ts in pd.to_datetime(pdf["received_at"]):
-            keep.append(last_seen is None or ts - last_seen > REDELIVERY_WINDOW)
-            last_seen = ts if last_seen is None or ts > last_seen else last_seen
-        kept = pdf[keep]
-        if len(kept):
-            yield kept.drop(columns=["_digest", "_event_time"])
-    state.update((int(last_seen.value // 1000),))
-    expiry = last_seen + REDELIVERY_WINDOW + pd.Timedelta(microseconds=1)
-    state.setTimeoutTimestamp(int(expiry.value // 1_000_000))
+        arrival = pd.to_datetime(pdf["received_at"]).astype("datetime64[us]").astype("int64")
+        pdf = pdf.assign(arrival_key=arrival.values)
+        heads = pdf.loc[pdf.groupby("arrival_key")["drop_id"].idxmin()]
+        for row in heads.itertuples(index=True):
+            held = firsts.get(row.arrival_key)
+            if held is None or row.drop_id < held["drop_id"].iat[0]:
+                firsts[row.arrival_key] = heads.loc[[row.Index]]
+    kept = []
+    for at in sorted(firsts):
+        if last_seen is None or at - last_seen > window_us:
+            kept.append(firsts[at])
+        last_seen = at if last_seen is None else max(last_seen, at)
+    if kept:
+        yield pd.concat(kept).drop(columns=["_digest", "_event_time", "arrival_key"])
+    state.update((int(last_seen),))
+    state.setTimeoutTimestamp((int(last_seen) + window_us) // 1000 + 1)
 
 
 def dedup_rows(stream: DataFrame, watermark: str = "30 days") -> DataFrame:

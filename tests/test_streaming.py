@@ -113,3 +113,24 @@ def test_daily_counts_neither_lose_nor_double_after_restart(spark, tmp_path):
     expected = {(d.to_pydatetime(), None if pd.isna(s) else s): n
                 for (d, s), n in pdf.groupby(["day", "loan_status"], dropna=False).size().items()}
     assert got == expected
+
+
+def test_dedup_with_one_record_copied_many_times(spark, tmp_path):
+    # made-up feed: one record delivered 500 times in one file, 300 times 20 days later, once
+    # 60 days after that, among ordinary rows
+    rows, drop = [], 0
+    hot = {c: None for c in RAW_COLUMNS}
+    hot.update(issue_d="Jan-2019", loan_amnt="7777", loan_status="Current")
+    for day, copies in ((0, 500), (1, 300), (4, 1)):
+        received = dt.datetime(2019, 2, 1) + dt.timedelta(days=20 * day)
+        for i in range(copies + 3):
+            drop += 1
+            rec = dict(hot) if i < copies else dict(hot, loan_amnt=str(9000 + drop))
+            rows.append((drop, f"loans_{day}.csv", received, *[rec[c] for c in RAW_COLUMNS]))
+    landing, sink, ckpt = str(tmp_path / "landing"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    _land(spark, rows, landing, ["loans_0.csv", "loans_1.csv", "loans_4.csv"])
+    deliveries.start_dedup(spark, landing, _schema(spark), sink, ckpt).awaitTermination()
+    got = sorted(r.drop_id for r in spark.read.parquet(sink).select("drop_id").collect())
+    first_hot = [1, 504, 807]  # first copy in each file
+    ordinary = [r[0] for r in rows if r[4] != "7777"]
+    assert got == sorted([first_hot[0], first_hot[2], *ordinary])
