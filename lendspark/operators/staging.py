@@ -99,15 +99,17 @@ def stage_loans(raw: DataFrame, loaded_at: str | None = None, within: tuple[str,
     """41 staged columns: loan_id, the 39 typed columns and _loaded_at; one row per raw row.
 
     ``within`` names columns, such as a delivery file, inside which numbering restarts as if
-    each group were staged alone; they lead the output columns.
+    each group were staged alone; they lead the output columns. Rows are numbered on their
+    raw text and typed after the numbering shuffle, so the typing is spread over the
+    shuffle's partitions rather than over however few splits the input files give.
     """
+    carry = ["_loaded_at"] if "_loaded_at" in raw.columns else []
     hashed = raw.select(*within, loan_hash().alias("loan_hash"),
-                        row_digest([c for c in RAW_COLUMNS]).alias("_digest"),
-                        *[staged_expr(s, r).alias(s) for s, r in STAGED_FROM_RAW],
-                        loaded_at_column(raw, loaded_at).alias("_loaded_at"))
+                        row_digest([c for c in RAW_COLUMNS]).alias("_digest"), *RAW_COLUMNS, *carry)
     numbered = number_within(hashed, [*within, "loan_hash"], "_digest", out="_rank")
     return numbered.select(*within, surrogate_key("loan_hash", "_rank").alias("loan_id"),
-                           *STAGED_COLUMNS, "_loaded_at")
+                           *[staged_expr(s, r).alias(s) for s, r in STAGED_FROM_RAW],
+                           loaded_at_column(numbered, loaded_at).alias("_loaded_at"))
 
 
 # ---------------------------------------------------------------------------------------------

@@ -33,5 +33,11 @@ def extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_part(df: DataFrame) -> DataFrame:
-    """Reduce delivery rows, or any wider row set, to the 41 raw loan columns."""
-    return df.select(*[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS])
+    """Reduce delivery rows, or any wider row set, to the 41 raw loan columns as text.
+
+    Columns that are already text are selected as they are: a no-op cast would add an alias
+    per column, and on unions those aliases multiply the optimizer's inferred constraints.
+    """
+    types = dict(df.dtypes)
+    return df.select(*[F.col(c) if types.get(c) == "string" else F.col(c).cast("string").alias(c)
+                       for c in RAW_COLUMNS])
