@@ -95,21 +95,69 @@ def number_within(df: DataFrame, keys: str | list[str], order: str, out: str = "
             .drop("_salt", "_offset"))
 
 
-def stage_loans(raw: DataFrame, loaded_at: str | None = None, within: tuple[str, ...] = ()) -> DataFrame:
+def number_records(records: DataFrame, keys: list[str], order: list[str], copies: str,
+                   salt_chars: int = 3) -> DataFrame:
+    """Give each distinct record the first rank of its copies within its key group.
+
+    ``records`` holds one row per distinct record with its number of ``copies``; ranks run
+    over copies in ``order`` (the digest first), so a record with c copies owns ranks
+    start+1 .. start+c. Groups are salted by the digest prefix, as in ``number_within``.
+    """
+    salted = records.withColumn("_salt", F.substring(order[0], 1, salt_chars)).repartition(*keys, "_salt")
+    sums = salted.groupBy(*keys, "_salt").agg(F.sum(copies).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(*keys, "_salt", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    earlier = Window.partitionBy(*keys, "_salt").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (salted.join(offsets, [*keys, "_salt"])
+            .withColumn("_start", F.col("_offset") + F.coalesce(F.sum(copies).over(earlier), F.lit(0)))
+            .drop("_salt", "_offset"))
+
+
+def expand_copies(numbered: DataFrame, copies: str, start: str, out: str, chunk: int) -> DataFrame:
+    """One row per copy with its rank; a record with many copies is expanded by many tasks.
+
+    Records with at most ``chunk`` copies are expanded where they are. Larger ones are first
+    cut into chunks of ranks, which are spread over tasks before being expanded.
+    """
+    def ranks(lo: Column, hi: Column) -> Column:
+        return F.explode(F.sequence(lo, hi)).alias("_k")
+
+    small = numbered.where(F.col(copies) <= chunk).select("*", ranks(F.lit(1).cast("long"), F.col(copies)))
+    big = (numbered.where(F.col(copies) > chunk)
+           .select("*", F.explode(F.sequence(F.lit(0).cast("long"),
+                                             ((F.col(copies) - 1) / chunk).cast("long"))).alias("_chunk"))
+           .repartition("_chunk", start)
+           .select("*", ranks(F.col("_chunk") * chunk + 1, F.least((F.col("_chunk") + 1) * chunk, F.col(copies))))
+           .drop("_chunk"))
+    return small.unionByName(big).withColumn(out, F.col(start) + F.col("_k")).drop("_k")
+
+
+def stage_loans(raw: DataFrame, loaded_at: str | None = None, within: tuple[str, ...] = (),
+                chunk: int = 100_000) -> DataFrame:
     """41 staged columns: loan_id, the 39 typed columns and _loaded_at; one row per raw row.
 
     ``within`` names columns, such as a delivery file, inside which numbering restarts as if
-    each group were staged alone; they lead the output columns. Rows are numbered on their
-    raw text and typed after the numbering shuffle, so the typing is spread over the
-    shuffle's partitions rather than over however few splits the input files give.
+    each group were staged alone; they lead the output columns.
+
+    Exact copies of a record are interchangeable, so they are first combined into one row
+    with a count (map-side, so a record copied very many times never reaches one task in
+    full). Distinct records are numbered by digest within their natural key, typed once, and
+    expanded back into their copies with consecutive numbers. The ranks equal a window over
+    all rows ordered by the digest.
     """
     carry = ["_loaded_at"] if "_loaded_at" in raw.columns else []
+    keys = [*within, "loan_hash"]
     hashed = raw.select(*within, loan_hash().alias("loan_hash"),
                         row_digest([c for c in RAW_COLUMNS]).alias("_digest"), *RAW_COLUMNS, *carry)
-    numbered = number_within(hashed, [*within, "loan_hash"], "_digest", out="_rank")
-    return numbered.select(*within, surrogate_key("loan_hash", "_rank").alias("loan_id"),
-                           *[staged_expr(s, r).alias(s) for s, r in STAGED_FROM_RAW],
-                           loaded_at_column(numbered, loaded_at).alias("_loaded_at"))
+    records = (hashed.groupBy(*keys, "_digest", *carry)
+               .agg(F.count(F.lit(1)).alias("_copies"), F.first(F.struct(*RAW_COLUMNS)).alias("_rec")))
+    numbered = number_records(records, keys, ["_digest", *carry], "_copies")
+    typed = numbered.select(*keys, "_copies", "_start",
+                            *[staged_expr(s, f"_rec.{r}").alias(s) for s, r in STAGED_FROM_RAW],
+                            loaded_at_column(numbered, loaded_at).alias("_loaded_at"))
+    rows = expand_copies(typed, "_copies", "_start", "_rank", chunk)
+    return rows.select(*within, surrogate_key("loan_hash", "_rank").alias("loan_id"),
+                       *STAGED_COLUMNS, "_loaded_at")
 
 
 # ---------------------------------------------------------------------------------------------

@@ -39,15 +39,17 @@ def test_reports_read_only_the_columns_they_need(spark, small):
 
 def test_numbering_is_salted_and_never_gathers_a_key(spark, small):
     text = optimized(staging.stage_loans(loan_extract(spark, small)))
-    windows = [line for line in text.splitlines() if "row_number()" in line]
-    assert windows, text
-    assert all("_salt" in line for line in windows)
+    windows = [line for line in text.splitlines() if "Window [" in line]
+    over_records = [w for w in windows if "_digest" in w]
+    assert over_records, text
+    assert all("_salt" in w for w in over_records)
+    assert "row_number()" not in text
 
 
 def test_fact_is_a_projection_of_staging(spark, small):
     text = plan(models.fct_loans(staging.stage_loans(loan_extract(spark, small))))
-    assert text.count("row_number()") == 1
-    assert text.count("Join") == 1  # the offsets join of the numbering, nothing else
+    joins = [line for line in text.splitlines() if "Join" in line]
+    assert joins and all("_salt" in j for j in joins)  # only the numbering's offsets join
 
 
 def test_month_filter_prunes_the_published_fact(spark, small, tmp_path):

@@ -99,3 +99,16 @@ def test_store_ignores_uncommitted_writes_and_skips_repeated_tags(spark, tmp_pat
     assert sorted(r.id for r in store.read("t").collect()) == [0, 1, 2, 3, 4]
     store.replace(spark.range(7, 8), "t")
     assert [r.id for r in store.read("t").collect()] == [7]
+
+
+def test_many_copies_are_expanded_in_chunks(spark, odd):
+    raw = loan_extract(spark, odd)
+    rows = [{"issue_d": "Dec-2015", "loan_amnt": "1000", "loan_status": "Current"}] * 25
+    rows += [{"issue_d": "Dec-2015", "loan_amnt": "1000", "loan_status": "Charged Off"}] * 7
+    hot = raw_rows(spark, rows)
+    chunked = staging.stage_loans(hot, chunk=4).select("loan_id", "loan_status").collect()
+    whole = staging.stage_loans(hot).select("loan_id", "loan_status").collect()
+    assert len({r.loan_id for r in chunked}) == 32
+    assert sorted(map(tuple, chunked)) == sorted(map(tuple, whole))
+    big = staging.stage_loans(raw, chunk=1)
+    assert sorted(map(tuple, big.collect()), key=repr) == sorted(map(tuple, staging.stage_loans(raw).collect()), key=repr)
