@@ -149,11 +149,13 @@ def stage_loans(raw: DataFrame, loaded_at: str | None = None, within: tuple[str,
     keys = [*within, "loan_hash"]
     hashed = raw.select(*within, loan_hash().alias("loan_hash"),
                         row_digest([c for c in RAW_COLUMNS]).alias("_digest"), *RAW_COLUMNS, *carry)
-    records = (hashed.groupBy(*keys, "_digest", *carry)
-               .agg(F.count(F.lit(1)).alias("_copies"), F.first(F.struct(*RAW_COLUMNS)).alias("_rec")))
+    # The raw columns are grouping keys (the digest already decides the group), which keeps
+    # this a hash aggregation with only a counter per record.
+    records = (hashed.groupBy(*keys, "_digest", *carry, *RAW_COLUMNS)
+               .agg(F.count(F.lit(1)).alias("_copies")))
     numbered = number_records(records, keys, ["_digest", *carry], "_copies")
     typed = numbered.select(*keys, "_copies", "_start",
-                            *[staged_expr(s, f"_rec.{r}").alias(s) for s, r in STAGED_FROM_RAW],
+                            *[staged_expr(s, r).alias(s) for s, r in STAGED_FROM_RAW],
                             loaded_at_column(numbered, loaded_at).alias("_loaded_at"))
     rows = expand_copies(typed, "_copies", "_start", "_rank", chunk)
     return rows.select(*within, surrogate_key("loan_hash", "_rank").alias("loan_id"),
