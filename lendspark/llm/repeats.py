@@ -7,7 +7,8 @@ The buckets come from the text itself. Two hashes of short byte runs each take t
 value inside every window of the wanted length; equal windows agree on both values, so equal
 windows meet in one bucket. Neighbouring windows mostly share a bucket and travel as one
 stretch. A bucket with one stretch holds no repeat and is dropped; one whose stretches are all equal
-is repeated throughout. Only buckets of different stretches need sorting.
+is repeated throughout. Elsewhere equal stretches are settled by counting too, and only one of each
+kind is sorted with the others of its bucket.
 
 There, every suffix is compared by its first and last bytes and by the rank of a suffix near by,
 taken from a difference cover: a sample of positions such that any two suffixes both have a
@@ -30,7 +31,7 @@ from lendspark.sources.inputs import read_table
 GRAM = 32
 PERIOD = 7
 COVER = np.array([False, True, True, False, True, False, False])  # 1, 2 and 4: their differences are all those modulo 7
-CROWD = 2048  # different stretches in a bucket beyond which its windows go to buckets of their own
+CROWD = 10_000  # different stretches in a bucket, some 2.5 MB, beyond which its windows get buckets of their own
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xFF51AFD7ED558CCD], np.uint64)
 INVERSE = np.uint64(pow(int(MIX[2]), -1, 1 << 64))
 BYTE = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -182,8 +183,12 @@ def repeated_spans(texts: DataFrame, length: int = 200, crowd: int = CROWD, bloc
     dealt = texts.mapInArrow(deal, STRETCH)
     n, low, high = F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high")
     shared = dealt.groupBy("bucket").agg(n, low, high).where("n > 1").select("bucket", "n", (F.col("low") == F.col("high")).alias("equal"))
-    met = staged(join_hot(dealt.drop("content"), shared, ["bucket"]), "shared-stretches")
-    whole = met.where("equal").select("key", "start", "windows")
+    met = staged(join_hot(dealt, shared, ["bucket"]), "shared-stretches")
+    mixed = met.where("not equal")
+    kinds = staged(mixed.groupBy("bucket", "content").agg(
+        F.count("*").alias("copies"), F.min(F.struct("key", "start", "windows")).alias("one")), "kinds-of-stretches")
+    copied = join_hot(mixed, kinds.where("copies > 1").select("bucket", "content"), ["bucket", "content"], "left_semi")
+    whole = met.where("equal").union(copied.select(*met.columns)).select("key", "start", "windows")
 
     def cut(batches):
         for batch in batches:
@@ -202,12 +207,14 @@ def repeated_spans(texts: DataFrame, length: int = 200, crowd: int = CROWD, bloc
                     zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()))],
                     ["bucket", "key", "start", "windows", "part"])
 
-    parts = met.where("not equal").groupBy("key").agg(F.collect_list(F.struct("bucket", "n", "start", "windows")).alias("parts"))
-    mixed = staged(texts.join(parts, "key").mapInArrow(
+    different = kinds.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    parts = (join_hot(kinds.select("bucket", "one.*"), different, ["bucket"])
+             .groupBy("key").agg(F.collect_list(F.struct("bucket", "n", "start", "windows")).alias("parts")))
+    dealt_out = staged(texts.join(parts, "key").mapInArrow(
         cut, "bucket long, key long, start int, windows int, part binary"), "mixed-stretches")
-    sorted_buckets = mixed.where("part is not null").repartition("bucket").sortWithinPartitions("bucket")
+    sorted_buckets = dealt_out.where("part is not null").repartition("bucket").sortWithinPartitions("bucket")
     found = sorted_buckets.mapInArrow(_sort_buckets(length, block_bytes), "key long, start int, windows int")
-    single = mixed.where("part is null").drop("part")
+    single = dealt_out.where("part is null").drop("part")
     twice = single.groupBy("bucket").count().where("count > 1").select("bucket")
     return whole.union(found).union(join_hot(single, twice, ["bucket"], "left_semi").select("key", "start", "windows"))
 
