@@ -34,9 +34,12 @@ def batch_fact(batch_raw: DataFrame, loaded_at: str | None = None) -> DataFrame:
     return fct_loans(stage_loans(raw_part(batch_raw), loaded_at))
 
 
-def high_water_mark(fact: DataFrame):
-    """Newest issue_date of a fact (None when empty)."""
-    return fact.agg(F.max("issue_date")).first()[0]
+def high_water_mark(fact: DataFrame) -> Column:
+    """Newest issue_date of a fact, as a scalar column (NULL when empty).
+
+    The value stays in the plan: as a Python datetime it would shift with the session's time zone.
+    """
+    return fact.select(F.max("issue_date")).scalar()
 
 
 def append_new_issues(store: TableStore, batch: DataFrame, name: str = FACT,
@@ -47,10 +50,10 @@ def append_new_issues(store: TableStore, batch: DataFrame, name: str = FACT,
     """
     if not store.exists(name):
         return store.replace(batch, name)
-    mark = high_water_mark(store.read(name))
-    if mark is None:
+    fact = store.read(name)
+    if fact.isEmpty():
         return None
-    return store.append(batch.where(F.col("issue_date") > F.lit(mark)), name, tag=tag)
+    return store.append(batch.where(F.col("issue_date") > high_water_mark(fact)), name, tag=tag)
 
 
 def upsert_by_key(store: TableStore, batch: DataFrame, name: str = FACT, key: str = "loan_id") -> str:

@@ -174,16 +174,13 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate raw rows in one partitioned write.
-
-    The clean partition is the raw loan table and the rejected partition the quarantine; each
-    is read with a partition filter, so neither is copied.
-    """
+    """Validate raw rows in one partitioned write, then store the clean ones as the raw loan table."""
     store = _store(spark)
     split = quality.quarantine_split(_raw(spark, data_dir))
     store.replace(split, "validated_loans", partition_by=["_rejected"])
     tagged = store.read("validated_loans", schema=split.schema)
-    tagged.where(~F.col("_rejected")).drop("reasons", "_rejected").createOrReplaceTempView(mart.RAW_TABLE)
+    store.replace(tagged.where(~F.col("_rejected")).drop("reasons", "_rejected"), mart.RAW_TABLE)
+    store.read(mart.RAW_TABLE).createOrReplaceTempView(mart.RAW_TABLE)
     quarantined = tagged.where(F.col("_rejected")).drop("_rejected")
     quarantined.createOrReplaceTempView("quarantined_loans")
     return quarantined
@@ -406,8 +403,8 @@ def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = store.read("landed_records", schema=tagged.schema)
     rows = stored.where(~F.col("quarantined")).select("file_id", "record_no", *RAW_COLUMNS)
     stored.where("quarantined").select("file_id", "record_no", "raw_text").createOrReplaceTempView("landed_quarantine")
-    rows.createOrReplaceTempView("landed_raw_loans")
-    return rows
+    store.replace(rows, mart.RAW_TABLE)
+    return store.read(mart.RAW_TABLE)
 
 
 def csv_head_profile(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
@@ -478,5 +475,5 @@ def expected_loss_current_loans(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def borrower_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, every = _keyed_books(spark, data_dir)
-    return credit_models.borrower_segments_kmeans(every)
+    every = _stored_stage(spark, _store(spark), _raw(spark, data_dir))
+    return credit_models.borrower_segments_kmeans(reports.with_flags(every))

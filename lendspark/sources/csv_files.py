@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 
 from lendspark.schema import RAW_COLUMNS
 
-# A CSV record: runs of text without quotes or line feeds, and quoted fields whose doubled
-# quotes stand for one quote. A blank line matches nothing, so it is not a record.
-RECORD_PATTERN = r'(?:[^"\n]+|"[^"]*(?:""[^"]*)*")+'
+# A quoted field: a quote opens it only where a field starts, and closes it only before a comma
+# or a line end. Possessive repeats run in constant stack depth, however many quotes there are.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+# A CSV record: fields up to a line feed outside quoted ones. A field whose quote never closes is
+# plain text up to the next comma or line feed, so the records after it stay whole.
+_FIELD = rf'(?:{_QUOTED}(?=[,\r\n]|\z)|[^,\n]*+)'
+RECORD_PATTERN = rf'{_FIELD}(?:,{_FIELD})*+'
 # One field and its comma, matched from where the previous field ended.
-FIELD_PATTERN = r'\G("[^"]*(?:""[^"]*)*"|[^",]*),'
+FIELD_PATTERN = rf'\G({_QUOTED}(?=,)|[^,]*+),'
 
 
 def split_records(body: Column) -> Column:
@@ -37,7 +41,7 @@ def split_fields(record: Column) -> Column:
 
     def clean(f: Column) -> Column:
         inner = F.replace(F.regexp_extract(f, r'^"([\s\S]*)"\z', 1), F.lit('""'), F.lit('"'))
-        text = F.when(f.startswith('"'), inner).otherwise(f)
+        text = F.when(f.rlike(rf"^{_QUOTED}\z"), inner).otherwise(f)
         return F.when(text != "", text)
 
     return F.transform(raw, clean)
@@ -61,18 +65,6 @@ def parse_landed_files(files: DataFrame, max_records: int | None = None) -> Data
         split_fields(F.col("_header")).alias("_names"))
 
 
-def _field_count(record: Column) -> Column:
-    """Number of fields of a record: commas outside quoted fields, plus one."""
-    bare = F.regexp_replace(record, r'"[^"]*(?:""[^"]*)*"', "")
-    return F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + 1
-
-
-def _fits(record: Column) -> Column:
-    """The record splits cleanly into as many fields as its header has."""
-    n = F.size("_fields")
-    return (n == F.size("_names")) & (n == _field_count(record))
-
-
 def tag_landed_records(files: DataFrame, columns: Sequence[str] = RAW_COLUMNS,
                        max_records: int | None = None) -> DataFrame:
     """Every record of landed CSV files, parsed by header name and tagged for quarantine.
@@ -81,7 +73,7 @@ def tag_landed_records(files: DataFrame, columns: Sequence[str] = RAW_COLUMNS,
     the column), raw_text, and quarantined, true when the record's field count differs from
     its header's. Quarantined records keep their text and have NULL columns.
     """
-    parsed = parse_landed_files(files, max_records).withColumn("quarantined", ~_fits(F.col("record")))
+    parsed = parse_landed_files(files, max_records).withColumn("quarantined", F.size("_fields") != F.size("_names"))
 
     def pick(c: str) -> Column:
         at = F.array_position("_names", F.lit(c)).cast("int")

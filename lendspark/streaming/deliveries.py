@@ -15,6 +15,7 @@ restart resumes after the last committed micro-batch:
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -25,6 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lendspark.functions.keys import row_digest
+from lendspark.operators.loads import high_water_mark
 from lendspark.operators.models import fct_loans
 from lendspark.operators.staging import stage_loans
 from lendspark.schema import DROP_COLUMNS, FACT_COLUMNS, RAW_COLUMNS
@@ -49,6 +51,16 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
+def batch_tag(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A name for a micro-batch that only a replay of it shares.
+
+    Batch numbers start again with every new checkpoint, so the name includes the identity that
+    Spark stores in the checkpoint.
+    """
+    stream = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+    return f"{stream}-{batch_id}"
+
+
 # -- appending newly issued loans -----------------------------------------------------------------
 
 def append_files(store: TableStore, batch: DataFrame, fact: str = "fct_loans",
@@ -62,12 +74,13 @@ def append_files(store: TableStore, batch: DataFrame, fact: str = "fct_loans",
     """
     files = ("file_name", "received_at")
     rows = fct_loans(stage_loans(batch.select(*files, *RAW_COLUMNS), loaded_at, within=files), keep=files)
-    mark = store.read(fact).agg(F.max("issue_date")).first()[0]
-    if mark is None:
+    loaded = store.read(fact)
+    if loaded.isEmpty():
         return None
+    mark = high_water_mark(loaded)
     earlier = Window.orderBy("received_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
     marks = (rows.groupBy(*files).agg(F.max("issue_date").alias("_newest"))
-             .select("file_name", F.greatest(F.lit(mark), F.coalesce(F.max("_newest").over(earlier), F.lit(mark)))
+             .select("file_name", F.greatest(mark, F.max("_newest").over(earlier))
                      .alias("_mark")))
     new = rows.join(F.broadcast(marks), "file_name").where(F.col("issue_date") > F.col("_mark"))
     return store.append(new.select(*FACT_COLUMNS), fact, tag=tag)
@@ -83,7 +96,7 @@ def start_fact_append(spark: SparkSession, landing: str, schema: StructType, sto
     restart resumes at the first file whose micro-batch did not finish.
     """
     def load(batch: DataFrame, batch_id: int) -> None:
-        append_files(store, batch, fact, loaded_at, tag=f"batch{batch_id}")
+        append_files(store, batch, fact, loaded_at, tag=batch_tag(spark, checkpoint, batch_id))
 
     stream = delivery_stream(spark, landing, schema, files_per_batch=files_per_batch)
     writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
@@ -172,7 +185,7 @@ def start_daily_status_counts(spark: SparkSession, landing: str, schema: StructT
 
     def save(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        store.append(rows, table, tag=f"batch{batch_id}")
+        store.append(rows, table, tag=batch_tag(spark, checkpoint, batch_id))
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(save)
               .option("checkpointLocation", checkpoint))
@@ -180,10 +193,10 @@ def start_daily_status_counts(spark: SparkSession, landing: str, schema: StructT
 
 
 def latest_counts(store: TableStore, table: str = "daily_status_counts") -> DataFrame:
-    """The newest count of every (window, status) across the stored batch updates."""
+    """The newest count of every (window, status) across the stored updates: counts only grow."""
     updates = store.read(table)
     newest = (updates.groupBy("window_start", "loan_status")
-              .agg(F.max_by(F.struct("window_end", "n_rows"), "batch_id").alias("_v")))
+              .agg(F.max_by(F.struct("window_end", "n_rows"), "n_rows").alias("_v")))
     return newest.select("window_start", F.col("_v.window_end").alias("window_end"), "loan_status",
                          F.col("_v.n_rows").alias("n_rows"))
 

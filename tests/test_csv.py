@@ -82,3 +82,13 @@ def test_csv_head_reads_the_first_records(spark, tmp_path):
         f.write("loan_amnt,desc\n" + "".join(f'{i},"note {i}\nmore"\n' for i in range(50)))
     rows = csv_files.csv_head(spark, path, n=7).collect()
     assert [r.loan_amnt for r in rows] == [str(i) for i in range(7)]
+
+
+def test_stray_and_unclosed_quotes_and_very_many_quotes(spark):
+    # made-up file: an inch sign, a quote that never closes, and a field of 100,000 doubled quotes
+    body = 'title,desc,loan_amnt\n5" pipe,a,1\n"never closed,b,2\nplain,"c, d",3\n"' + '""' * 100_000 + '",e,4\n'
+    files = spark.createDataFrame([(1, "f.csv", body)], "file_id long, file_name string, body string")
+    rows, held = csv_files.ingest_landed_files(files)
+    got = [(r.title, r.desc, r.loan_amnt) for r in rows.orderBy("record_no").collect()]
+    assert got == [('5" pipe', "a", "1"), ('"never closed', "b", "2"), ("plain", "c, d", "3"), ('"' * 100_000, "e", "4")]
+    assert held.isEmpty()

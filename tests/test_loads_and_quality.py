@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from lendspark.operators import loads, models, quality, staging
-from lendspark.schema import FACT_COLUMNS
+from lendspark.schema import FACT_COLUMNS, RAW_COLUMNS
 from lendspark.sources.inputs import loan_extract
 from lendspark.sources.store import TableStore
 from test_staging_and_extract import raw_rows
@@ -147,3 +148,22 @@ def test_borrower_dimension_by_join_equals_projection(spark, small):
     joined = models.dim_borrowers_from(stg, models.borrower_employment(stg))
     direct = models.dim_borrowers(stg)
     assert joined.exceptAll(direct).count() == 0 and direct.exceptAll(joined).count() == 0
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles", "Asia/Tokyo"])
+def test_a_second_load_adds_nothing_in_any_time_zone(spark, tmp_path, zone):
+    def fact(*months):
+        values = [({"issue_d": m, "loan_amnt": "5"}) for m in months]
+        rows = spark.createDataFrame([tuple(v.get(c) for c in RAW_COLUMNS) for v in values], ", ".join(f"`{c}` string" for c in RAW_COLUMNS))
+        return models.fct_loans(staging.stage_loans(rows))
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        store = TableStore(spark, str(tmp_path / "store"))
+        for _ in range(2):
+            loads.append_new_issues(store, fact("Nov-2018", "Dec-2018"))
+        loads.append_new_issues(store, fact("Dec-2018", "Jan-2019"))
+        assert store.read("fct_loans").count() == 3
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -134,3 +134,17 @@ def test_dedup_with_one_record_copied_many_times(spark, tmp_path):
     first_hot = [1, 504, 807]  # first copy in each file
     ordinary = [r[0] for r in rows if r[4] != "7777"]
     assert got == sorted([first_hot[0], first_hot[2], *ordinary])
+
+
+def test_a_new_checkpoint_skips_no_file(spark, tmp_path):
+    rows, landing = _delivery_rows(), str(tmp_path / "landing")
+    base = spark.createDataFrame([tuple({"issue_d": "Dec-2018", "loan_amnt": "5"}.get(c) for c in RAW_COLUMNS)],
+                                 ", ".join(f"`{c}` string" for c in RAW_COLUMNS))
+    store = TableStore(spark, str(tmp_path / "wh"))
+    store.replace(models.fct_loans(staging.stage_loans(base)), "fct_loans")
+    counts = []
+    for day in (0, 1):
+        _land(spark, rows, landing, [f"loans_{day}.csv"])
+        deliveries.start_fact_append(spark, landing, _schema(spark), store, str(tmp_path / f"ckpt{day}")).awaitTermination()
+        counts.append(store.read("fct_loans").count())
+    assert counts[1] > counts[0] > 1
