@@ -23,21 +23,31 @@ PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, seq
 
 
 class WordEncoder:
-    """Token ids of texts, by a tokenizer that drops white space and so never joins two words."""
+    """Token ids of texts, by a lower-casing tokenizer that drops white space, so it never joins two words."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.words = Remembered(self._encode)
+        self.words, self.stems = Remembered(self._encode, 2_000_000), Remembered(self._tokenise)
+        self.marks = dict(zip((b".", b","), self._tokenise([b".", b","])))
 
-    def _encode(self, words: list[bytes]) -> list[bytes]:
+    def _tokenise(self, words: list[bytes]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _encode(self, words: list[bytes]) -> list[bytes]:
+        """A full stop or comma after a letter is a token of its own, so the word is looked up without it."""
+        marks = [w[-1:] if w[-1:] in self.marks and w[-2:-1].isalpha() else b"" for w in words]
+        stems = self.stems.of([w[:-1] if m else w for w, m in zip(words, marks)])
+        return [ids + self.marks[m] if m else ids for ids, m in zip(stems, marks)]
+
     def __call__(self, text: str | None, end_id: int) -> np.ndarray:
         """The text's ids, ``end_id`` last."""
-        return np.frombuffer(b"".join(self.words.of((text or "").encode().split())) + end_id.to_bytes(4, "little"), "<u4")
+        data = (text or "").encode()
+        if b"<|" not in data:  # special tokens are told apart by case, other words are not
+            data = data.lower()
+        return np.frombuffer(b"".join(self.words.of(data.split())) + end_id.to_bytes(4, "little"), "<u4")
 
 
 def fill_windows(queues: dict, owed: dict, shares: dict, at: int, window: int, grain: int):
