@@ -58,8 +58,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 1500, longest
 
 
 def document_score(chances: np.ndarray, lone: float = 0.3) -> float:
-    """The chance that at least two words are toxic; that of exactly one counts ``lone`` times."""
-    p = np.minimum(chances, 1 - 1e-12)
+    """The chance that at least two words are toxic; that of exactly one counts ``lone`` times.
+
+    Only words more likely toxic than not take part, or else the likeliest one: the many tiny
+    chances of a long text must not add up.
+    """
+    likely = chances[chances > 0.5]
+    p = np.minimum(likely if len(likely) else np.sort(chances)[-1:], 1 - 1e-12)
     none = np.exp(np.log1p(-p).sum())
     one = none * (p / (1 - p)).sum()
     return float(np.clip(1 - none - (1 - lone) * one, 0, 1))
