@@ -52,9 +52,13 @@ def running_total(df: DataFrame, order: str, value: str, name: str, block: int =
 
 
 def worker_memory(name: str, build: Callable[[], object]) -> object:
-    """An object that a Python worker builds once and keeps for its later tasks."""
+    """An object that a Python worker builds once and keeps until it needs another one.
+
+    Only one is held, so a worker that lives through many operators doesn't gather all their memories.
+    """
     memory = sys.__dict__.setdefault("_lendspark_worker_memory", {})
     if name not in memory:
+        memory.clear()
         memory[name] = build()
     return memory[name]
 

@@ -70,8 +70,8 @@ def document_score(chances: np.ndarray, lone: float = 0.3) -> float:
     return float(np.clip(1 - none - (1 - lone) * one, 0, 1))
 
 
-def find_toxicity(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
-    """(doc_id, score, spans) of every row; needs doc_id and text.
+def find_toxicity(docs: DataFrame, tagger: Tagger | None, carry: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, score, spans) of every row, and its columns named in ``carry``; needs doc_id and text.
 
     ``spans`` lists start and end, in characters, of each run of words that are more likely toxic
     than not. A text that is missing or has no words scores 0, as does every text without a model.
@@ -90,9 +90,12 @@ def find_toxicity(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
                     spans.append(_spans(text, toxic > 0.5) if (toxic > 0.5).any() else [])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(scores, pa.float64()),
-                 pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))], ["doc_id", "score", "spans"])
+                 pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))), *(batch[c] for c in carry)],
+                ["doc_id", "score", "spans", *carry])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, RESULT)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *(c for c in carry if c != "text"))
+    schema = [RESULT, *(f"`{name}` {kind}" for name, kind in docs.select(*carry).dtypes)]
+    return texts.mapInArrow(run, ", ".join(schema))
 
 
 def _spans(text: str, toxic: np.ndarray) -> list[dict[str, int]]:
