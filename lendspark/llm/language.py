@@ -12,7 +12,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendspark.llm.crf import Tagger, blocks_of, words_of
@@ -22,14 +22,26 @@ from lendspark.sources.inputs import read_table
 UNKNOWN = "und"
 
 
-def learn_languages(docs: DataFrame, rows: int = 600, longest: int = 20_000, passage: int = 40, seed: int = 42) -> Tagger | None:
-    """Learn from a sample of rows that have text and lang; None if there is no such row.
+def sample_languages(docs: DataFrame, rows: int, longest: int) -> list[tuple[str, str]]:
+    """(lang, text) of up to ``rows`` different documents of every language, however rare it is.
 
-    The sample is the ``rows`` rows with the smallest hash of doc_id, of texts up to ``longest`` bytes.
+    They are those with the smallest hash among texts up to ``longest`` bytes. Where a language has
+    too few of these, longer texts follow, of which ``longest`` characters from the first letter on are read.
     """
-    usable = docs.where(F.col("lang").isNotNull() & (F.octet_length("text") <= longest) & F.col("text").rlike(r"\p{L}"))
-    chosen = usable.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    sample = sorted(tuple(r) for r in usable.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text").collect())
+    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
+        "lang", "text", F.xxhash64("doc_id", "text").alias("digest"), (F.octet_length("text") > longest).alias("long"))
+    chosen = usable.select("lang", "long", "digest").distinct()
+    for part in (["lang", F.pmod("digest", F.lit(16))], ["lang"]):  # first in parts, so that no task ranks a whole language
+        order = Window.partitionBy(*part).orderBy("long", "digest")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows)
+    found = usable.join(F.broadcast(chosen.select("lang", "digest")), ["lang", "digest"], "left_semi").dropDuplicates(["lang", "digest"])
+    start = F.substring(F.regexp_replace("text", r"^\P{L}+", ""), 1, longest)
+    return sorted(tuple(r) for r in found.select("lang", F.when(F.col("long"), start).otherwise(F.col("text"))).collect())
+
+
+def learn_languages(docs: DataFrame, rows: int = 150, longest: int = 20_000, passage: int = 40, seed: int = 42) -> Tagger | None:
+    """Learn from rows that have text and lang, up to ``rows`` of each language; None if there is no such row."""
+    sample = sample_languages(docs, rows, longest)
     if not sample:
         return None
     labels = sorted({lang for lang, _ in sample})

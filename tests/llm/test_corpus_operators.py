@@ -194,6 +194,17 @@ def test_languages_are_told_apart_on_unseen_text(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_rare_languages_are_learned_also_from_long_texts_alone(spark):
+    rng = np.random.default_rng(7)
+    letters = {"en": "abcdefgh", "fr": "hijklmnà", "pl": "opqrstuł"}
+    langs = ["en"] * 200 + ["fr"] * 4 + ["pl"] * 4
+    texts = ["12 " * 900 * (k == "pl") + prose(rng, 600 if k == "pl" else 50, letters[k]) for k in langs]
+    docs = table(spark, texts, langs)
+    tagger = language.learn_languages(docs.where("doc_id % 2 = 0").withColumn("doc_id", F.nullif("doc_id", F.lit(204))), rows=20, longest=2000)
+    got = {r.doc_id: r.lang_pred for r in language.label_languages(docs, tagger).collect()}
+    assert [got[i] for i in range(len(langs))] == langs
+
+
 def test_toxic_words_are_found_with_their_places(spark):
     rng = np.random.default_rng(4)
     # Made-up insults stand in for toxic words.
