@@ -4,6 +4,9 @@ A word's features are its beginnings and ends, its letter n-grams, the word itse
 lexicon that lists it, all hashed into one table of weights. Forward-backward gives every word's
 label probabilities. The words of many texts run through it as one row of blocks, side by side:
 each block is first reduced to one transfer matrix, which gives the exact state at every border.
+
+A word is a run of letters. Some scripts put no spaces between words, so a run of more than
+LONGEST_WORD letters is cut into several words, and each part gets a label of its own.
 """
 
 from __future__ import annotations
@@ -14,14 +17,15 @@ from zlib import crc32
 import numpy as np
 
 FEATURES = 1 << 17
-words_of = re.compile(r"[^\W\d_]+").findall
+LONGEST_WORD = 30
+words_of = re.compile(rf"[^\W\d_]{{1,{LONGEST_WORD}}}").findall
 
 
 def word_features(word: str, lexicon: dict[str, str]) -> list[int]:
     """Hashed features of a lower-case word."""
     marked = f"<{word}>"
     names = [f"p{word[:n]}" for n in range(1, min(6, len(word) + 1))] + [f"s{word[-n:]}" for n in range(1, min(5, len(word) + 1))]
-    names += [marked[i:i + 3] for i in range(min(len(marked) - 2, 30))]
+    names += [marked[i:i + 3] for i in range(len(marked) - 2)]
     names += [f"w{word}", f"l{lexicon.get(word, '')}"]
     return [crc32(n.encode()) % FEATURES for n in names]
 

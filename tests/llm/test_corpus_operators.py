@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lendspark.llm import chat, exact_copies, language, near_copies, packing, pieces, quality, repeats, sharding, toxicity
 from lendspark.llm.components import components
+from lendspark.llm.crf import word_features
 from lendspark.sources.store import TableStore
 
 SCHEMA = "doc_id long, text string, lang string, source string, spans string"
@@ -194,6 +195,15 @@ def test_languages_are_told_apart_on_unseen_text(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_long_runs_of_letters_are_labelled_in_parts(spark):
+    rng = np.random.default_rng(8)
+    letters = {"en": "abcdefgh", "fr": "hijklmnà"}
+    tagger = language.learn_languages(table(spark, [prose(rng, 50, letters[k]) for k in ["en", "fr"] * 20], ["en", "fr"] * 20))
+    run = "".join(prose(rng, 30, letters["en"]).split())[:60] + "".join(prose(rng, 90, letters["fr"]).split())[:180]
+    assert language.label_languages(table(spark, [run]), tagger).first().lang_pred == "fr"
+    assert len(set(word_features("a" * 40 + "xyz" + "a" * 40, {})) - set(word_features("a" * 83, {}))) >= 5
+
+
 def test_rare_languages_are_learned_also_from_long_texts_alone(spark):
     rng = np.random.default_rng(7)
     letters = {"en": "abcdefgh", "fr": "hijklmnà", "pl": "opqrstuł"}
