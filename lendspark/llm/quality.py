@@ -87,14 +87,12 @@ def log_ratios(target: list[int], corpus: list[int]) -> list[float]:
     return [math.log((t + 1) / a) - math.log((c + 1) / b) for t, c in zip(target, corpus)]
 
 
-def trusted_ratios(docs: DataFrame, trusted: DataFrame, bins: int = BINS, trusted_rows: int = 4000) -> list[float]:
+def trusted_ratios(docs: DataFrame, trusted: DataFrame, bins: int = BINS) -> list[float]:
     """Each bin's log ratio of the trusted documents to all of ``docs``.
 
-    ``trusted`` lists doc_id of trusted documents; the ``trusted_rows`` of them with the smallest
-    hash are read. The corpus counts cover every document.
+    ``trusted`` lists doc_id of trusted documents. Both counts cover every document.
     """
-    chosen = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_rows)
-    target = docs.join(F.broadcast(chosen), "doc_id", "left_semi")
+    target = docs.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi")
     return log_ratios(_counts(target, bins), _counts(docs, bins))
 
 

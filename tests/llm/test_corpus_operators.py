@@ -184,6 +184,14 @@ def test_quality_keeps_prose_like_the_trusted_and_drops_symbols(spark):
     assert kept == {i: i % 4 > 0 for i in range(80)}
 
 
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("word").alias("text"))
+    other = spark.range(5000, 5100).select(F.col("id").alias("doc_id"), F.lit("else").alias("text"))
+    ratios = quality.trusted_ratios(docs.union(other), docs, bins=64)
+    runs, pairs = 5000 + 1, 2 * 5000 + 64
+    assert any(r == pytest.approx(np.log(runs / pairs) - np.log(runs / (pairs + 200))) for r in ratios)
+
+
 def test_languages_are_told_apart_on_unseen_text(spark):
     rng = np.random.default_rng(2)
     letters = {"en": "abcdefgh", "fr": "hijklmnà"}
