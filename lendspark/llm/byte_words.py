@@ -18,24 +18,39 @@ WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PART = 1 << 20  # characters split at a time, which bounds memory for very long texts
 
 
+# A byte-level tokenizer writes each byte as a character: printable ones as themselves, others from 256 on.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+SPACE = chr(BYTE_CHARS[32])
+
+
+def is_plain(word: str) -> bool:
+    """Whether a word has only letters below character 256; a tokenizer never splits or changes those."""
+    return word.isalpha() and (word.isascii() or max(word) < "\u0100")
+
+
+def plain_ids(model, word: str, before: str = "") -> list[int]:
+    """Ids of a plain word straight from a tokenizer's vocabulary and merges; ``before`` is put in front."""
+    letters = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_CHARS)
+    return [t.id for t in model.tokenize(before + letters)]
+
+
 class ByteWordEncoder:
     """Encodes texts as ``tokenizers`` does without special tokens; their strings are plain text."""
 
-    white = re.compile(f"[{WHITE}]")
     run = re.compile(f"[{WHITE}] (?:[{WHITE}]|\\Z)")
     stretch = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
     between = re.compile(f"(?<=[^{WHITE}])[{WHITE}]")
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         size = self.tokenizer.get_vocab_size()
         self.kind = np.dtype("<u2" if size <= 1 << 16 else "<u4")
-        self.opens = np.zeros(size, bool)  # tokens that begin with a space
-        for token, i in self.tokenizer.get_vocab().items():
-            self.opens[i] = token.startswith("Ġ")
+        self.size, self.marks = size, {m: self._ids(m).tobytes() for m in ".,\n"}
+        self.model = self.tokenizer.model
         self.words, self.stretches = Remembered(self._words, limit), Remembered(self._stretches, limit // 10)
 
     def _ids(self, text: str) -> np.ndarray:
@@ -44,14 +59,22 @@ class ByteWordEncoder:
     def _stretches(self, stretches: list[str]) -> list[bytes]:
         return [self._ids(s).tobytes() for s in stretches]
 
+    def _word(self, word: str) -> bytes:
+        """Ids of a word that follows a space.
+
+        A full stop or comma after a letter is a token of its own, as is a lone line end between words.
+        """
+        if is_plain(word):
+            return np.array(plain_ids(self.model, word, SPACE), self.kind).tobytes()
+        if word[-1:] in (".", ",") and is_plain(word[:-1]):
+            return (self.words.get(word[:-1]) or self._word(word[:-1])) + self.marks[word[-1]]
+        line, end, rest = word.partition("\n")
+        if line and rest and not (line[-1].isspace() or rest[0].isspace()):
+            return (self.words.get(line) or self._word(line)) + self.marks[end] + self.stretches.of([rest])[0]
+        return self._ids(" " + word).tobytes()
+
     def _words(self, words: list[str]) -> list[bytes]:
-        """Ids of words that follow a space: plain ones in one call, cut where a token opens with the space."""
-        plain = [w for w in words if w and not self.white.search(w)]
-        ids = self._ids(" " + " ".join(plain)) if plain else np.zeros(0, self.kind)
-        cuts = (np.flatnonzero(self.opens[ids]) * self.kind.itemsize).tolist()
-        data = ids.tobytes()
-        found = {w: data[a:b] for w, a, b in zip(plain, cuts, [*cuts[1:], len(data)])}
-        return [found[w] if w in found else self._ids(" " + w).tobytes() for w in words]
+        return list(map(self._word, words))
 
     def _part(self, text: str) -> bytes:
         if self.run.search(text):

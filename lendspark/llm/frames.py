@@ -64,22 +64,31 @@ def worker_memory(name: str, build: Callable[[], object]) -> object:
 
 
 class Remembered(dict):
-    """Results of a function of many arguments at once, kept for those seen before.
+    """Results of a function of many arguments at once, kept for those seen lately.
 
-    Beyond ``limit`` entries it starts afresh, which bounds memory and changes no result.
+    About ``limit`` results are held, in two halves: when the newer half is full it becomes the
+    older one, and what is still asked for moves back. That bounds memory and changes no result.
     """
 
-    def __init__(self, compute: Callable[[list], Sequence], limit: int = 1_000_000):
+    def __init__(self, compute: Callable[[list], Sequence], limit: int = 400_000):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.older = compute, limit, {}
 
     def of(self, keys: list) -> list:
         """The result for each key; those that are missing are computed in one call."""
         found = list(map(self.get, keys))
         if None in found:
-            if len(self) > self.limit:
+            if len(self) > self.limit // 2:
+                self.older = dict(self)
                 self.clear()
-            missing = list({k for k in keys if k not in self})
-            self.update(zip(missing, self.compute(missing)))
+                found = [None] * len(keys)
+            new = []
+            for k in {k for k, value in zip(keys, found) if value is None}:
+                value = self.older.get(k)
+                if value is None:
+                    new.append(k)
+                else:
+                    self[k] = value
+            self.update(zip(new, self.compute(new)))
             found = list(map(self.__getitem__, keys))
         return found

@@ -68,7 +68,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     gives files without blocks.
     """
     encoder = ByteWordEncoder(tokenizer)
-    kind, size = encoder.kind, len(encoder.opens)
+    kind, size = encoder.kind, encoder.size
     stored = tokenised(docs, tokenizer, end_id).withColumn("row", F.monotonically_increasing_id())
     stored = staged(stored, "tokens", "zstd")
     counts = id_counts(stored, kind, size)
