@@ -26,7 +26,8 @@ END = b"\xff"  # a byte that no UTF-8 text has stands for the end of a piece
 MARKS = b".,;:!?\n\v\f\r"
 PIECES = bytes(END[0] if b in MARKS else 32 if b == 9 else b for b in bytes(range(256)).lower())
 PART = 1 << 20
-CHUNK = 1 << 21  # occurrences grouped at a time in a task
+HELD = 1 << 18  # words held as Python objects at a time
+CHUNK = 1 << 20  # occurrences grouped at a time in a task
 FILTER_BITS = 1 << 26
 BITMAP = 32768  # bits that one row of Spark's bitmap functions holds
 
@@ -41,21 +42,28 @@ def occurrences(docs: DataFrame) -> DataFrame:
             yield data[at:end].replace(END, b" \xff ").split() + [END]
             at = end
 
+    def relation(langs: list[str], lists: list[list[bytes]]) -> pa.RecordBatch:
+        flat = pa.array([w for part in lists for w in part], pa.binary())
+        ends = pc.equal(flat, END)
+        starts = np.cumsum([0, *map(len, lists)])
+        before = np.concatenate([[0], np.cumsum(~ends.to_numpy(zero_copy_only=False))])
+        words = pc.if_else(ends, pa.scalar(None, pa.binary()), flat).cast(pa.string())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(langs, pa.string()), pa.array(np.diff(before[starts]), pa.int64()),
+             pa.ListArray.from_arrays(pa.array(starts, pa.int32()), words)], ["lang", "n_words", "words"])
+
     def run(batches):
         for batch in batches:
-            langs, lists = [], []
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-                for part in parts(text):
-                    langs.append(lang)
+            langs, lists, held = [], [], 0
+            for lang, text in zip(batch["lang"], batch["text"]):
+                for part in parts(text.as_py()):
+                    langs.append(lang.as_py())
                     lists.append(part)
-            flat = pa.array([w for part in lists for w in part], pa.binary())
-            ends = pc.equal(flat, END)
-            starts = np.cumsum([0, *map(len, lists)])
-            before = np.concatenate([[0], np.cumsum(~ends.to_numpy(zero_copy_only=False))])
-            words = pc.if_else(ends, pa.scalar(None, pa.binary()), flat).cast(pa.string())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(langs, pa.string()), pa.array(np.diff(before[starts]), pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(starts, pa.int32()), words)], ["lang", "n_words", "words"])
+                    held += len(part)
+                    if held >= HELD:
+                        yield relation(langs, lists)
+                        langs, lists, held = [], [], 0
+            yield relation(langs, lists)
 
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     return rows.mapInArrow(run, "lang string, n_words long, words array<string>")
