@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lendspark.llm.byte_words import is_plain, plain_ids
 from lendspark.llm.frames import Remembered, running_total, staged, worker_memory
 from lendspark.sources.inputs import read_table
 
@@ -29,12 +30,15 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.words, self.stems = Remembered(self._encode, 2_000_000), Remembered(self._tokenise)
+        self.model = self.tokenizer.model
+        self.words, self.stems = Remembered(self._encode), Remembered(self._tokenise, 200_000)
         self.marks = dict(zip((b".", b","), self._tokenise([b".", b","])))
 
     def _tokenise(self, words: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        texts = [w.decode() for w in words]
+        rest = [t for t in texts if not is_plain(t)]
+        ids = {t: e.ids for t, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))}
+        return [np.array(ids[t] if t in ids else plain_ids(self.model, t.lower()), "<u4").tobytes() for t in texts]
 
     def _encode(self, words: list[bytes]) -> list[bytes]:
         """A full stop or comma after a letter is a token of its own, so the word is looked up without it."""
@@ -98,7 +102,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int = 2048, m
                 [batch["doc_id"], batch["source"], pa.array([len(i) for i in ids], pa.int64()),
                  pa.array([i.tobytes() for i in ids], pa.binary())], ["doc_id", "source", "tokens", "ids"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("source", F.lit("")).alias("source"), "text")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source"), "text")
     rows = staged(rows.mapInArrow(tokenise, "doc_id long, source string, tokens long, ids binary"), "tokens", "zstd")
     buckets = (rows.agg(F.sum("tokens")).first()[0] or 0) // bucket_tokens + 1
     rows = rows.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "ids"), F.lit(buckets)))
@@ -131,7 +135,7 @@ def _plan(counts: DataFrame, mixture: dict[str, float] | None) -> DataFrame:
         weights = counts.groupBy("source").agg(F.sum("tokens").alias("_weight"))
         total = counts.agg(F.sum("tokens")).first()[0] or 1
     else:
-        pairs = F.explode(F.map_from_arrays(F.lit(list(mixture)), F.lit([float(w) for w in mixture.values()])))
+        pairs = F.explode(F.map_from_arrays(F.lit([f"={s}" for s in mixture]), F.lit([float(w) for w in mixture.values()])))
         weights, total = counts.sparkSession.range(1).select(pairs.alias("source", "_weight")), sum(mixture.values())
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     plan = (counts.withColumn("_used", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
