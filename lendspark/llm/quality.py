@@ -90,9 +90,10 @@ def log_ratios(target: list[int], corpus: list[int]) -> list[float]:
 def trusted_ratios(docs: DataFrame, trusted: DataFrame, bins: int = BINS) -> list[float]:
     """Each bin's log ratio of the trusted documents to all of ``docs``.
 
-    ``trusted`` lists doc_id of trusted documents. Both counts cover every document.
+    ``trusted`` lists doc_id of trusted documents. Both counts cover every document. The list grows
+    with the corpus, so the join sorts both sides whatever its size is.
     """
-    target = docs.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi")
+    target = docs.select("doc_id", "text").join(trusted.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
     return log_ratios(_counts(target, bins), _counts(docs, bins))
 
 
