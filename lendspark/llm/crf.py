@@ -12,13 +12,21 @@ LONGEST_WORD letters is cut into several words, and each part gets a label of it
 from __future__ import annotations
 
 import re
+import sys
 from zlib import crc32
 
 import numpy as np
 
 FEATURES = 1 << 17
 LONGEST_WORD = 30
-words_of = re.compile(rf"[^\W\d_]{{1,{LONGEST_WORD}}}").findall
+# Fractions, superscripts and the like count as word characters for patterns, but are no letters.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+words_of = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]{{1,{LONGEST_WORD}}}").findall
+
+
+def lower_case(text: str) -> str:
+    """The text in lower case, character by character, so that places in it stay the same."""
+    return text.replace("\u0130", "i").lower()  # the one letter whose lower case takes two characters
 
 
 def word_features(word: str, lexicon: dict[str, str]) -> list[int]:
@@ -130,7 +138,7 @@ class Tagger:
         """Where each word's scores are in ``known``; those of new words are added."""
         found = list(map(self.index.get, words))
         if None in found:
-            if len(self.index) > 1_000_000:
+            if len(self.index) > 300_000:
                 self._forget()
             new = list({w for w in words if w not in self.index})
             scores = [self.weights[word_features(w, self.lexicon)].sum(axis=0) for w in new]

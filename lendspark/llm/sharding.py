@@ -86,9 +86,14 @@ def shard_by_slots(records: DataFrame, store: TableStore, size: Column, shards:
 
     The slot map in ``store`` is edited for the records' bytes and saved as a new version; a
     first run starts from slots dealt round. Places run from 0 without gaps, slot by slot and
-    by key inside a slot. Rows with equal keys share a slot, also those whose key is missing.
+    by key inside a slot. Rows with equal keys share a slot, also those whose key is missing. The
+    records' own columns of the added names are kept as own_virtual_slot, own_shard and own_place.
     """
-    keyed = records.withColumns({"_size": size, "virtual_slot": slot_of(*key, slots=slots)})
+    added = ("virtual_slot", "shard", "place")
+    records = records.withColumn("_size", size)
+    records = records.withColumnsRenamed({c: f"own_{c}" for c in added})
+    key = tuple(f"own_{c}" if c in added else c for c in key)
+    keyed = records.withColumn("virtual_slot", slot_of(*key, slots=slots))
     totals = {r.virtual_slot: r for r in keyed.groupBy("virtual_slot").agg(
         F.sum("_size").alias("bytes"), F.count("*").alias("n")).collect()}  # at most ``slots`` rows
     version, before = current_map(store) or (0, [s % shards for s in range(slots)])

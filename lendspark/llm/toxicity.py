@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendspark.llm.crf import Tagger, blocks_of, words_of
+from lendspark.llm.crf import Tagger, blocks_of, lower_case, words_of
 from lendspark.llm.frames import worker_memory
 from lendspark.llm.language import fold_of
 from lendspark.sources.inputs import read_table
@@ -46,7 +46,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 1500, longest
     for toxic in (0, 1):
         chosen = labels.where(F.col("toxic") == toxic).select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
         found = docs.where(F.octet_length("text") <= longest).join(F.broadcast(chosen), "doc_id", "left_semi").select("text")
-        texts[toxic] = [words_of(t.lower()) for t in sorted(r.text for r in found.collect())]
+        texts[toxic] = [words_of(lower_case(t)) for t in sorted(r.text for r in found.collect())]
     clues = offensive_clues(texts[1], texts[0]) if texts[0] and texts[1] else set()
     if not clues:
         return None
@@ -83,7 +83,7 @@ def find_toxicity(docs: DataFrame, tagger: Tagger | None, carry: tuple[str, ...]
         for batch in batches:
             scores, spans = [], []
             for texts in blocks_of(batch["text"].to_pylist()):
-                words = [words_of(t.lower()) for t in texts]
+                words = [words_of(lower_case(t)) for t in texts]
                 for text, found in zip(texts, model.chances(words) if model else [()] * len(texts)):
                     toxic = found[:, 1] if len(found) else np.zeros(0)
                     scores.append(document_score(toxic))
@@ -100,7 +100,7 @@ def find_toxicity(docs: DataFrame, tagger: Tagger | None, carry: tuple[str, ...]
 
 def _spans(text: str, toxic: np.ndarray) -> list[dict[str, int]]:
     out, joined = [], False
-    for word, bad in zip(words_of.__self__.finditer(text.lower()), toxic):
+    for word, bad in zip(words_of.__self__.finditer(lower_case(text)), toxic):
         if bad and joined:
             out[-1]["end"] = word.end()
         elif bad:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lendspark.llm import chat, exact_copies, language, near_copies, packing, pieces, quality, repeats, sharding, toxicity
 from lendspark.llm.components import components
-from lendspark.llm.crf import word_features
+from lendspark.llm.crf import lower_case, word_features, words_of
 from lendspark.sources.store import TableStore
 
 SCHEMA = "doc_id long, text string, lang string, source string, spans string"
@@ -235,6 +235,43 @@ def test_toxic_words_are_found_with_their_places(spark):
     assert found & {"zorgface", "quibblehead", "zorgface and quibblehead"}
 
 
+def test_places_of_toxic_words_hold_where_lower_case_is_longer():
+    text = "İİ ½ zorgface"  # the insult is made up
+    assert words_of(lower_case(text)) == ["ii", "zorgface"]
+    assert toxicity._spans(text, np.array([False, True])) == [{"start": 5, "end": 13}]
+
+
+def test_texts_of_number_signs_have_no_language(spark):
+    texts = [prose(np.random.default_rng(i), 40, "abc" if i % 2 else "xyz") for i in range(40)]
+    docs = table(spark, texts, ["ab" if i % 2 else "xy" for i in range(40)])
+    signs = spark.createDataFrame([(1, "½ ² ①")], "doc_id long, text string")
+    assert language.label_languages(signs, language.learn_languages(docs)).first().lang_pred == "und"
+
+
+def test_shards_keep_columns_of_the_same_name(spark, texts, tmp_path):
+    docs = table(spark, texts).withColumn("shard", F.lit("mine"))
+    row = sharding.shard_by_slots(docs, TableStore(spark, str(tmp_path)), F.lit(1), 2, key=("doc_id", "shard")).first()
+    assert row.own_shard == "mine" and row.shard in (0, 1)
+
+
+def test_windows_follow_the_mixture_and_carry_what_is_owed(spark):
+    rng = np.random.default_rng(7)
+    sources = [None if i % 4 == 0 else "" if i % 4 == 1 else "big" for i in range(240)]
+    docs = spark.createDataFrame([(i, prose(rng, 60), s) for i, s in enumerate(sources)], "doc_id long, text string, source string")
+    rows = packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), window=2048, grain=32, bucket_tokens=8000).collect()
+    held = Counter()
+    for r in rows:
+        held[r.sequence_id, sources[r.doc_id]] += r.length
+    last = max(r.sequence_id for r in rows)
+    total = sum(held.values())
+    for source in (None, "", "big"):
+        share = sum(n for (_, s), n in held.items() if s == source) / total
+        filled = 0
+        for window in range(last - 1):
+            filled += held[window, source]
+            assert abs(filled - share * 2048 * (window + 1)) < 600  # no drift over windows and buckets
+
+
 def test_layouts_become_turns_and_control_strings_come_back(spark):
     # Made-up records, one of each layout, with texts that look like the template's own marks.
     hard = "\\### <turn> <\\/turn> </turn> ok"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -23,6 +24,7 @@ def test_stages_decide_by_row_where_ids_are_missing_or_repeated(spark, tmp_path)
                        (102, shared), (102, other), (103, near), (103, near + " "), (None, near + "\n")]
     spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(90)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs = docs.withColumns({"score": F.lit("mine"), "spans": F.lit("mine")})  # named like results of a stage
     for k, (name, stage) in enumerate(corpus_pipeline.STAGES[:4]):
         stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{k}")
         docs = spark.read.parquet(f"{tmp_path}/{k}")
