@@ -45,8 +45,9 @@ def _first_of_each(docs: DataFrame, groups: DataFrame, order: Column) -> DataFra
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not more likely toxic than not."""
     tagger = learn_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    scored = find_toxicity(docs, tagger, carry=tuple(c for c in docs.columns if c != "doc_id"))
-    clean = scored.where("score < 0.5").select(docs.columns)
+    own = {c: f"own_{c}" for c in docs.columns if c not in ("doc_id", "text")}  # may be named like a result
+    scored = find_toxicity(docs.withColumnsRenamed(own), tagger, carry=("text", *own.values()))
+    clean = scored.where("score < 0.5").select([F.col(own.get(c, c)).alias(c) for c in docs.columns])
     return clean if "row_id" in docs.columns else clean.withColumn("row_id", F.monotonically_increasing_id())
 
 
