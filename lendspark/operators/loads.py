@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendspark.functions.keys import row_digest
-from lendspark.functions.parsing import parse_month_date, year_month
+from lendspark.functions.parsing import parse_month, parse_month_date, year_month
 from lendspark.operators.models import fct_loans
 from lendspark.operators.staging import loan_hash, stage_loans
 from lendspark.sources.inputs import raw_part
@@ -42,6 +42,15 @@ def high_water_mark(fact: DataFrame) -> Column:
     return fact.select(F.max("issue_date")).scalar()
 
 
+def newer_fact(store: TableStore, batch_raw: DataFrame, loaded_at: str | None = None, name: str = FACT) -> DataFrame:
+    """Fact rows of those batch rows that an append load takes.
+
+    The issue month is part of the natural key, so leaving out older months first changes no number.
+    """
+    newer = parse_month("issue_d") > high_water_mark(store.read(name))
+    return batch_fact(batch_raw.where(newer), loaded_at)
+
+
 def append_new_issues(store: TableStore, batch: DataFrame, name: str = FACT,
                       tag: str | None = None) -> str | None:
     """Append batch rows issued after the fact's newest month; build in full if no fact exists.
@@ -107,6 +116,13 @@ def fct_rebuild_reconciliation(full: DataFrame, incremental: DataFrame) -> DataF
                       "full_defaults", "incremental_defaults")
 
 
+def first_deliveries(extract: DataFrame, drops: DataFrame) -> DataFrame:
+    """The first delivered row of every loan that the export doesn't hold."""
+    rows = drops.select(loan_hash().alias("_hash"), F.struct("received_at", "drop_id").alias("_order"), F.struct(*drops.columns).alias("_row"))
+    first = rows.groupBy("_hash").agg(F.min_by("_row", "_order").alias("_row"))
+    return first.join(extract.select(loan_hash().alias("_hash")).distinct(), "_hash", "left_anti").select("_row.*")
+
+
 def drop_file_audit(drops: DataFrame, extract: DataFrame) -> DataFrame:
     """Per delivery file: rows, rows without an issue month, late rows, re-deliveries, known loans.
 

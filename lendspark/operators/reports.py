@@ -27,7 +27,6 @@ from lendspark.functions.parsing import month_index, year_month
 from lendspark.operators.extract import maturity_filter
 from lendspark.operators.models import (
     DTI_BUCKET_SQL,
-    EMPLOYMENT_BUCKET_SQL,
     FLAGS_SQL_COLUMNS,
     UTILIZATION_BUCKET_SQL,
 )
@@ -445,9 +444,6 @@ STATE_PORTFOLIO_SUMMARY_SQL = f"""SELECT state, count(*) AS n_loans, sum(funded_
   100.0 * sum(funded_amount) / (SELECT sum(funded_amount) FROM {_A}) AS funded_share_pct
 FROM {_A} GROUP BY state"""
 
-EMPLOYMENT_BUCKET_DEFAULT_RATE_SQL = f"""SELECT {EMPLOYMENT_BUCKET_SQL} AS employment_length_bucket, {_RATE},
-  avg(annual_income) AS avg_income FROM {_M} GROUP BY 1"""
-
 PURPOSE_TERM_MIX_SQL = f"""SELECT purpose, term_months, n_loans, total_funded, avg_interest_rate,
   100.0 * n_loans / sum(n_loans) OVER (PARTITION BY purpose) AS term_share_pct
 FROM (SELECT purpose, term_months, count(*) AS n_loans, sum(funded_amount) AS total_funded,

@@ -13,8 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendspark.functions.classify import dti_bucket, employment_bucket, utilization_bucket
-from lendspark.operators.models import DTI_BUCKET_SQL, EMPLOYMENT_BUCKET_SQL, UTILIZATION_BUCKET_SQL
-from lendspark.operators.reports import MATURED_LOANS_WITH_FLAGS_SQL
 
 
 def scorecard_features() -> list[tuple[str, Column]]:
@@ -82,25 +80,3 @@ def isotonic_default_by_subgrade(loans: DataFrame) -> DataFrame:
                                predictionCol="fitted_rate", isotonic=True).fit(points)
     return model.transform(points).select("sub_grade", "n_loans", "default_rate", "fitted_rate")
 
-
-# ---------------------------------------------------------------------------------------------
-# DuckDB statements.
-
-_M = MATURED_LOANS_WITH_FLAGS_SQL
-_FEATURES = (("grade", "grade"), ("term_months", "CAST(term_months AS VARCHAR)"),
-             ("home_ownership", "home_ownership"), ("dti_bucket", DTI_BUCKET_SQL),
-             ("revolving_utilization_bucket", UTILIZATION_BUCKET_SQL),
-             ("employment_length_bucket", EMPLOYMENT_BUCKET_SQL))
-_LONG = "\nUNION ALL\n".join(
-    f"SELECT '{n}' AS feature, coalesce({e}, 'missing') AS bin, is_default FROM {_M}" for n, e in _FEATURES)
-_BINS = f"""SELECT feature, bin, count(*) AS n_loans, count_if(is_default) AS n_bad,
-  (count(*) - count_if(is_default)) / sum(count(*) - count_if(is_default)) OVER (PARTITION BY feature) AS gs,
-  count_if(is_default) / sum(count_if(is_default)) OVER (PARTITION BY feature) AS bs
-FROM ({_LONG}) GROUP BY feature, bin"""
-
-SCORECARD_WOE_BINS_SQL = f"""SELECT feature, bin, n_loans, n_bad,
-  CASE WHEN n_bad > 0 AND n_loans > n_bad THEN ln(gs / bs) END AS woe FROM ({_BINS})"""
-
-INFORMATION_VALUE_BY_FEATURE_SQL = f"""SELECT feature, count(*) AS n_bins,
-  coalesce(sum(CASE WHEN n_bad > 0 AND n_loans > n_bad THEN (gs - bs) * ln(gs / bs) END), 0) AS iv
-FROM ({_BINS}) GROUP BY feature"""

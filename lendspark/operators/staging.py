@@ -75,35 +75,17 @@ def loan_hash() -> Column:
     return surrogate_key(*KEY_COLUMNS)
 
 
-def number_within(df: DataFrame, keys: str | list[str], order: str, out: str = "rank",
-                  salt_chars: int = 3) -> DataFrame:
-    """Number rows 1..k within each group of ``keys`` in ``order`` (a hex digest), split by salt.
-
-    ``salt_chars`` hex characters of the digest form the salt, so one group is spread over up
-    to 16**salt_chars tasks. The result equals row_number() over (partition by keys order by
-    order) but never gathers one group's rows in a single task.
-    """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    # One shuffle by (keys, salt) serves the counts, the join and the numbering window.
-    salted = df.withColumn("_salt", F.substring(order, 1, salt_chars)).repartition(*keys, "_salt")
-    counts = salted.groupBy(*keys, "_salt").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, "_salt", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(*keys, "_salt").orderBy(order)
-    return (salted.join(offsets, [*keys, "_salt"])
-            .withColumn(out, F.col("_offset") + F.row_number().over(within))
-            .drop("_salt", "_offset"))
-
-
 def number_records(records: DataFrame, keys: list[str], order: list[str], copies: str,
                    salt_chars: int = 3) -> DataFrame:
     """Give each distinct record the first rank of its copies within its key group.
 
-    ``records`` holds one row per distinct record with its number of ``copies``; ranks run
-    over copies in ``order`` (the digest first), so a record with c copies owns ranks
-    start+1 .. start+c. Groups are salted by the digest prefix, as in ``number_within``.
+    ``records`` holds one row per distinct record with its number of ``copies``; ranks run over
+    copies by salt and then by ``order``, so a record with c copies owns ranks start+1 .. start+c.
+    The salt is a record's part (the last of ``order``) and a prefix of its digest (the first), so
+    one group is spread over many tasks.
     """
-    salted = records.withColumn("_salt", F.substring(order[0], 1, salt_chars)).repartition(*keys, "_salt")
+    salt = F.concat(F.lpad(F.col(order[-1]).cast("string"), 10, "0"), F.substring(order[0], 1, salt_chars))
+    salted = records.withColumn("_salt", salt).repartition(*keys, "_salt")
     sums = salted.groupBy(*keys, "_salt").agg(F.sum(copies).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(*keys, "_salt", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
@@ -113,25 +95,6 @@ def number_records(records: DataFrame, keys: list[str], order: list[str], copies
             .drop("_salt", "_offset"))
 
 
-def expand_copies(numbered: DataFrame, copies: str, start: str, out: str, chunk: int) -> DataFrame:
-    """One row per copy with its rank; a record with many copies is expanded by many tasks.
-
-    Records with at most ``chunk`` copies are expanded where they are. Larger ones are first
-    cut into chunks of ranks, which are spread over tasks before being expanded.
-    """
-    def ranks(lo: Column, hi: Column) -> Column:
-        return F.explode(F.sequence(lo, hi)).alias("_k")
-
-    small = numbered.where(F.col(copies) <= chunk).select("*", ranks(F.lit(1).cast("long"), F.col(copies)))
-    big = (numbered.where(F.col(copies) > chunk)
-           .select("*", F.explode(F.sequence(F.lit(0).cast("long"),
-                                             ((F.col(copies) - 1) / chunk).cast("long"))).alias("_chunk"))
-           .repartition("_chunk", start)
-           .select("*", ranks(F.col("_chunk") * chunk + 1, F.least((F.col("_chunk") + 1) * chunk, F.col(copies))))
-           .drop("_chunk"))
-    return small.unionByName(big).withColumn(out, F.col(start) + F.col("_k")).drop("_k")
-
-
 def stage_loans(raw: DataFrame, loaded_at: str | None = None, within: tuple[str, ...] = (),
                 chunk: int = 100_000) -> DataFrame:
     """41 staged columns: loan_id, the 39 typed columns and _loaded_at; one row per raw row.
@@ -141,9 +104,8 @@ def stage_loans(raw: DataFrame, loaded_at: str | None = None, within: tuple[str,
 
     Exact copies of a record are interchangeable, so they are first combined into one row
     with a count (map-side, so a record copied very many times never reaches one task in
-    full). Distinct records are numbered by digest within their natural key, typed once, and
-    expanded back into their copies with consecutive numbers. The ranks equal a window over
-    all rows ordered by the digest.
+    full). The count is cut into parts of at most ``chunk`` copies. Parts are numbered within their
+    natural key, typed once, and expanded into copies with consecutive numbers where they are.
     """
     carry = ["_loaded_at"] if "_loaded_at" in raw.columns else []
     keys = [*within, "loan_hash"]
@@ -152,14 +114,15 @@ def stage_loans(raw: DataFrame, loaded_at: str | None = None, within: tuple[str,
     # The raw columns are grouping keys (the digest already decides the group), which keeps
     # this a hash aggregation with only a counter per record.
     records = (hashed.groupBy(*keys, "_digest", *carry, *RAW_COLUMNS)
-               .agg(F.count(F.lit(1)).alias("_copies")))
-    numbered = number_records(records, keys, ["_digest", *carry], "_copies")
-    typed = numbered.select(*keys, "_copies", "_start",
+               .agg(F.count(F.lit(1)).alias("_all")))
+    last = F.floor((F.col("_all") - 1) / chunk)
+    parts = records.select("*", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("_part")).withColumn(
+        "_copies", F.least(F.lit(chunk), F.col("_all") - F.col("_part") * chunk)).drop("_all")
+    numbered = number_records(parts, keys, ["_digest", *carry, "_part"], "_copies")
+    typed = numbered.select(*keys, F.explode(F.sequence(F.col("_start") + 1, F.col("_start") + F.col("_copies"))).alias("_rank"),
                             *[staged_expr(s, r).alias(s) for s, r in STAGED_FROM_RAW],
                             loaded_at_column(numbered, loaded_at).alias("_loaded_at"))
-    rows = expand_copies(typed, "_copies", "_start", "_rank", chunk)
-    return rows.select(*within, surrogate_key("loan_hash", "_rank").alias("loan_id"),
-                       *STAGED_COLUMNS, "_loaded_at")
+    return typed.select(*within, surrogate_key("loan_hash", "_rank").alias("loan_id"), *STAGED_COLUMNS, "_loaded_at")
 
 
 # ---------------------------------------------------------------------------------------------

@@ -10,12 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendspark.functions.parsing import parse_month, parse_percent, safe_double
 from lendspark.operators import (
+    backfill,
     credit_models,
     extract,
+    history,
     loads,
     models,
+    outlook,
     profile,
+    publish,
     quality,
     reports,
     scorecard,
@@ -23,7 +28,7 @@ from lendspark.operators import (
     staging,
 )
 from lendspark.plans import mart
-from lendspark.schema import RAW_COLUMNS
+from lendspark.schema import FACT_COLUMNS, RAW_COLUMNS, STAGED_FROM_RAW
 from lendspark.sources import csv_files, export, inputs
 from lendspark.sources.scratch import new_location
 from lendspark.sources.store import TableStore
@@ -135,6 +140,29 @@ def publish_partitioned_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("fct_loans", schema=out.schema).select(*out.columns)
 
 
+def _star_schema(store: TableStore, stg: DataFrame) -> dict[str, DataFrame]:
+    """Store the fact and the four dimensions of staged loans and read them back."""
+    builders = {"fct_loans": models.fct_loans, "dim_borrowers": models.dim_borrowers, "dim_credit_profile": models.dim_credit_profile,
+                "dim_loan_product": models.dim_loan_product, "dim_date": models.dim_date}
+    for name, build in builders.items():
+        store.replace(build(stg), name)
+    return {name: store.read(name) for name in builders}
+
+
+def publish_clustered_fact(spark: SparkSession, data_dir: str, max_file_rows: int = 10_000) -> DataFrame:
+    """The fact in files that each hold their own range of loans within a month; returns their measures."""
+    fact = backfill.with_month(models.fct_loans(staging.stage_loans(_raw(spark, data_dir), LOADED_AT)))
+    return publish.publish_clustered(_store(spark), fact, max_file_rows=max_file_rows)
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary table of matured loans that every view of the dashboard can add up."""
+    store = _store(spark)
+    tables = _star_schema(store, _stored_stage(spark, store, extract.maturity_filter(_raw(spark, data_dir))))
+    store.replace(publish.dashboard_cube(*tables.values()), "dashboard_cube")
+    return store.read("dashboard_cube")
+
+
 # -- checks ------------------------------------------------------------------------------------
 
 def _checked_models(spark: SparkSession, data_dir: str):
@@ -158,11 +186,14 @@ def check_accepted_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_funded_within_requested(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_funded_within_requested(staging.stage_loans(_raw(spark, data_dir), LOADED_AT))
+    raw = _raw(spark, data_dir).where(safe_double("funded_amnt") > safe_double("loan_amnt"))  # part of the natural key
+    return quality.check_funded_within_requested(staging.stage_loans(raw, LOADED_AT))
 
 
 def check_interest_rate_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_interest_rate_range(staging.stage_loans(_raw(spark, data_dir), LOADED_AT))
+    rate = parse_percent("int_rate")  # part of the natural key, so whole groups of equal keys pass or fail
+    raw = _raw(spark, data_dir).where(~rate.between(*quality.RATE_RANGE))
+    return quality.check_interest_rate_range(staging.stage_loans(raw, LOADED_AT))
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,9 +212,8 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged = store.read("validated_loans", schema=split.schema)
     store.replace(tagged.where(~F.col("_rejected")).drop("reasons", "_rejected"), mart.RAW_TABLE)
     store.read(mart.RAW_TABLE).createOrReplaceTempView(mart.RAW_TABLE)
-    quarantined = tagged.where(F.col("_rejected")).drop("_rejected")
-    quarantined.createOrReplaceTempView("quarantined_loans")
-    return quarantined
+    store.replace(tagged.where(F.col("_rejected")).drop("_rejected"), "quarantined_loans")
+    return store.read("quarantined_loans")
 
 
 def refresh_loan_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +230,7 @@ def _initial_fact(spark: SparkSession, data_dir: str) -> TableStore:
 
 def incremental_fct_load(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _initial_fact(spark, data_dir)
-    loads.append_new_issues(store, loads.batch_fact(inputs.loan_drops(spark, data_dir), LOADED_AT))
+    loads.append_new_issues(store, loads.newer_fact(store, inputs.loan_drops(spark, data_dir), LOADED_AT))
     return store.read(loads.FACT)
 
 
@@ -222,6 +252,39 @@ def full_refresh_fct_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(loads.FACT)
 
 
+def late_row_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact after its months behind the received records were built anew.
+
+    Starts from an appended fact, kept by month. The rows and defaults of every month beside those
+    of a full rebuild are stored as ``backfill_report``.
+    """
+    store, drops = _store(spark), inputs.loan_drops(spark, data_dir)
+    fact = backfill.with_month(models.fct_loans(staging.stage_loans(_raw(spark, data_dir), LOADED_AT)))
+    store.replace(fact.hint("rebalance", backfill.MONTH), backfill.MONTHLY_FACT, partition_by=[backfill.MONTH])
+    newest = loads.newest_issue_month_of(_raw(spark, data_dir))
+    newer = backfill.with_month(loads.batch_fact(drops.where(parse_month("issue_d") > newest), LOADED_AT))
+    store.append(newer.hint("rebalance", backfill.MONTH), backfill.MONTHLY_FACT, partition_by=[backfill.MONTH])
+    received = loads.full_refresh_raw(_raw(spark, data_dir), drops)
+    backfill.backfill_months(store, received, fact.schema, LOADED_AT)
+    result = backfill.read_monthly(store, fact.schema)
+    store.replace(backfill.month_report(received, result), "backfill_report")
+    return result.select(*FACT_COLUMNS)
+
+
+def delivery_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.status_history(_store(spark), _raw(spark, data_dir), inputs.loan_drops(spark, data_dir))
+
+
+def exposure_at_month_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.exposure_at_month_ends(delivery_status_history(spark, data_dir), inputs.loan_drops(spark, data_dir))
+
+
+def monthly_warehouse_runs(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The log of one mart run a month on one lasting warehouse, in a fresh folder unless one is given."""
+    store = TableStore(spark, warehouse) if warehouse else _store(spark)
+    return mart.monthly_runs(spark, store, _raw(spark, data_dir), inputs.loan_drops(spark, data_dir))
+
+
 def fct_rebuild_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.fct_rebuild_reconciliation(full_refresh_fct_loans(spark, data_dir),
                                             incremental_fct_load(spark, data_dir))
@@ -402,7 +465,7 @@ def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     store.replace(tagged, "landed_records", partition_by=["quarantined"])
     stored = store.read("landed_records", schema=tagged.schema)
     rows = stored.where(~F.col("quarantined")).select("file_id", "record_no", *RAW_COLUMNS)
-    stored.where("quarantined").select("file_id", "record_no", "raw_text").createOrReplaceTempView("landed_quarantine")
+    store.replace(stored.where("quarantined").select("file_id", "record_no", "raw_text"), "landed_quarantine")
     store.replace(rows, mart.RAW_TABLE)
     return store.read(mart.RAW_TABLE)
 
@@ -423,6 +486,16 @@ def warehouse_export(spark: SparkSession, data_dir: str, destination: str | None
     return export.read_export(spark, destination, fmt)
 
 
+def export_mart_tables(spark: SparkSession, data_dir: str, destination: str | None = None, fmt: str | None = None,
+                       options: dict[str, str] | None = None) -> DataFrame:
+    """Copy the five mart tables to the configured destination and profile every column that arrived."""
+    conf_dest, conf_fmt = export.configured_destination(spark)
+    store = _store(spark)
+    tables = _star_schema(store, _stored_stage(spark, store, _raw(spark, data_dir)))
+    copies = export.export_tables(tables, destination or conf_dest, fmt or conf_fmt, export.configured_options(spark) | (options or {}))
+    return profile.column_profile(spark, copies)
+
+
 # -- scorecard, titles and sketches -----------------------------------------------------------------
 
 def scorecard_woe_bins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -453,6 +526,28 @@ def approx_income_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_income_quantiles(staging.typed_loans(_raw(spark, data_dir)))
 
 
+# -- outlook ------------------------------------------------------------------------------------------
+
+def lifetime_default_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outlook.lifetime_default_curve(_all(spark, data_dir))
+
+
+def cash_flow_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outlook.cash_flow_forecast(_all(spark, data_dir))
+
+
+def annual_return_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outlook.annual_return(_matured(spark, data_dir), "grade", "term_months")
+
+
+def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stability of the scorecard's features among loans first seen in a delivery, per month of arrival."""
+    first = loads.first_deliveries(_raw(spark, data_dir), inputs.loan_drops(spark, data_dir))
+    new = first.select(F.date_format("received_at", "yyyy-MM").alias("received_month"),
+                       *[staging.staged_expr(s, r).alias(s) for s, r in STAGED_FROM_RAW])
+    return outlook.population_drift(_matured(spark, data_dir), new, "received_month")
+
+
 # -- credit models ----------------------------------------------------------------------------------
 
 def _keyed_books(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

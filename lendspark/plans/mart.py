@@ -10,8 +10,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lendspark.operators.extract import matured_extract
+from lendspark.operators.extract import matured_extract, newest_issue_date
 from lendspark.operators.loads import append_new_issues
 from lendspark.operators.models import (
     borrower_employment,
@@ -25,6 +26,7 @@ from lendspark.operators.models import (
 )
 from lendspark.operators.quality import data_quality_report
 from lendspark.operators.staging import stage_loans
+from lendspark.sources.inputs import raw_part
 from lendspark.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -66,6 +68,48 @@ def publish_models(spark: SparkSession, store: TableStore, raw: DataFrame,
     return stg
 
 
+RUN_LOG = "run_log"
+RUN_COLUMNS = ("run_number int, run_month string, raw_rows bigint, fact_rows_before bigint, appended_rows bigint, "
+               "fact_rows_after bigint, failed_checks bigint")
+
+
+def logged_run(spark: SparkSession, store: TableStore, raw: DataFrame, number: int, month: str | None,
+               loaded_at: str = "2024-01-01 00:00:00") -> None:
+    """Run the whole mart on the tables that earlier runs left, and log what it added.
+
+    A run that is in the log is finished and not repeated. One that stopped halfway is run again: it
+    replaces the raw table and the dimensions and appends only months that the fact lacks. Without a
+    readable issue month no table changes. ``fact_rows_before`` is noted before the run's
+    first write, so it holds after a stop too.
+    """
+    if store.exists(RUN_LOG) and not store.read(RUN_LOG).where(F.col("run_number") == number).isEmpty():
+        return
+    begun = f"run_{number}_start"
+    if not store.exists(begun):
+        rows = store.read("fct_loans").count() if store.exists("fct_loans") else 0
+        store.replace(spark.range(1).select(F.lit(rows).cast("long").alias("fact_rows")), begun)
+    before = store.read(begun).first().fact_rows
+    if newest_issue_date(raw).first()[0] is None:
+        loaded, after, failed = 0, before, None
+    else:
+        report = refresh_loan_mart(spark, raw, store, n=None, loaded_at=loaded_at)
+        failed = report.where("status = 'fail'").count()
+        loaded, after = store.read(RAW_TABLE).count(), store.read("fct_loans").count()
+    row = spark.createDataFrame([(number, month, loaded, before, after - before, after, failed)], RUN_COLUMNS)
+    (store.append if store.exists(RUN_LOG) else store.replace)(row, RUN_LOG)
+
+
+def monthly_runs(spark: SparkSession, store: TableStore, extract: DataFrame, drops: DataFrame) -> DataFrame:
+    """One run on the export alone, then one for each month in which deliveries arrived; returns the log."""
+    arrived = F.date_format("received_at", "yyyy-MM")
+    months = [r.month for r in drops.select(arrived.alias("month")).distinct().orderBy("month").collect()]  # one a month
+    logged_run(spark, store, raw_part(extract), 1, None)
+    for number, month in enumerate(months, start=2):
+        received = raw_part(extract).unionByName(raw_part(drops.where(arrived <= month)))
+        logged_run(spark, store, received, number, month)
+    return store.read(RUN_LOG)
+
+
 def refresh_loan_mart(spark: SparkSession, raw: DataFrame, store: TableStore, years: int = 5,
                       n: int | None = 100_000, seed: int = 42,
                       loaded_at: str = "2024-01-01 00:00:00") -> DataFrame:

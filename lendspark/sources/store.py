@@ -6,6 +6,9 @@ write never shows half its rows and never hides the previous contents. A replace
 base segment; an append adds a segment after it. Readers take the newest committed base and
 the committed appends that follow it.
 
+Single partitions can be replaced too: such a segment holds whole partitions, and readers pass
+over the rows that earlier segments have for them. All its partitions switch with its commit.
+
 Appends may carry a tag (for example a streaming batch id). An append whose tag is already
 committed after the current base is skipped, which makes re-running a batch after a restart
 add nothing.
@@ -18,11 +21,15 @@ import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_SEGMENT = re.compile(r"^(\d{20})-([ra])-([A-Za-z0-9_.=-]+)$")
+_SEGMENT = re.compile(r"^(\d{20})-([rap])-([A-Za-z0-9_.=-]+)$")
+
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"  # how Spark names the folder of rows without a value
 
 
 @dataclass(frozen=True)
@@ -77,6 +84,11 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self.live_segments(name))
 
+    def _partitions(self, name: str, segment: Segment, column: str) -> list[str]:
+        """The partition values that a segment has rows for, as they stand in its folder names."""
+        folders = [s.getPath().getName() for s in self._fs().listStatus(self._path(name, segment.name)) if s.isDirectory()]
+        return [f.split("=", 1)[1] for f in folders if f.startswith(f"{column}=")]
+
     # -- reads -----------------------------------------------------------------------------
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         segs = self.live_segments(name)
@@ -90,24 +102,48 @@ class TableStore:
             return reader.parquet(paths[0])
         return reader.parquet(*paths)
 
+    def read_partitioned(self, name: str, column: str, schema: StructType) -> DataFrame:
+        """The rows of a table partitioned by the text ``column``, with replaced partitions left out.
+
+        ``schema`` is the whole table's. Values must be plain text without characters that paths escape.
+        """
+        replaced, parts = [], []
+        for segment in reversed(self.live_segments(name)):
+            rows = self.spark.read.schema(schema).parquet(f"{self.location(name)}/{segment.name}").select(*schema.names)
+            parts.append(rows.where(~F.coalesce(F.col(column), F.lit(NULL_PARTITION)).isin(replaced)) if replaced else rows)
+            if segment.kind == "p":
+                replaced += self._partitions(name, segment, column)
+        if not parts:
+            raise FileNotFoundError(f"table {name} does not exist under {self.root}")
+        return reduce(DataFrame.unionByName, parts)
+
     # -- writes ----------------------------------------------------------------------------
     def _new_segment(self, name: str, kind: str, tag: str | None) -> str:
         tag = tag or uuid.uuid4().hex[:12]
         return f"{self.location(name)}/{time.time_ns():020d}-{kind}-{tag}"
 
     def replace(self, df: DataFrame, name: str, partition_by: Sequence[str] = (),
-                sort_within: Sequence[str] = ()) -> str:
-        """Write df as the table's new contents; readers switch only after the commit."""
+                sort_within: Sequence[str] = (), max_file_rows: int = 0) -> str:
+        """Write df as the table's new contents; readers switch only after the commit.
+
+        ``max_file_rows`` limits the rows of a file; 0 sets no limit.
+        """
         path = self._new_segment(name, "r", None)
         if sort_within:
             df = df.sortWithinPartitions(*sort_within)
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("maxRecordsPerFile", max_file_rows)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return path
 
-    def append(self, df: DataFrame, name: str, tag: str | None = None) -> str | None:
+    def replace_partitions(self, df: DataFrame, name: str, column: str) -> str:
+        """Replace every partition of ``column`` that df has rows for; the others stay as they are."""
+        path = self._new_segment(name, "p", None)
+        df.write.mode("errorifexists").partitionBy(column).parquet(path)
+        return path
+
+    def append(self, df: DataFrame, name: str, tag: str | None = None, partition_by: Sequence[str] = ()) -> str | None:
         """Add df's rows to an existing table; skipped when the tag is already committed."""
         live = self.live_segments(name)
         if not live:
@@ -115,5 +151,5 @@ class TableStore:
         if tag is not None and any(s.kind == "a" and s.tag == tag for s in live):
             return None
         path = self._new_segment(name, "a", tag)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return path

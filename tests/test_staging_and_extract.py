@@ -31,13 +31,9 @@ def test_colliding_rows_get_distinct_reproducible_ids(spark):
     assert again == {(r.loan_id, r.recoveries) for r in ids}
 
 
-def test_numbering_matches_a_plain_window(spark, small):
-    raw = loan_extract(spark, small)
-    hashed = raw.select(staging.loan_hash().alias("h"), F.md5(F.concat_ws("|", *RAW_COLUMNS)).alias("d"))
-    from pyspark.sql import Window
-    plain = hashed.withColumn("r", F.row_number().over(Window.partitionBy("h").orderBy("d")))
-    salted = staging.number_within(hashed, "h", "d", out="r", salt_chars=1)
-    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, salted.collect()))
+def test_staging_numbers_rows_once(spark, small):
+    plan = staging.stage_loans(loan_extract(spark, small))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 2  # records inside a salt, and the few sums of salts
 
 
 def test_staging_keeps_every_row(spark, odd):
