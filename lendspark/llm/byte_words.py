@@ -8,6 +8,7 @@ before each run instead.
 from __future__ import annotations
 
 import re
+import struct
 
 import numpy as np
 
@@ -35,6 +36,11 @@ def plain_ids(model, word: str, before: str = "") -> list[int]:
     return [t.id for t in model.tokenize(before + letters)]
 
 
+def packed(ids: list[int], kind: np.dtype) -> bytes:
+    """Ids as little-endian numbers of ``kind``; faster than an array for a few of them."""
+    return struct.pack(f"<{len(ids)}{kind.char}", *ids)
+
+
 class ByteWordEncoder:
     """Encodes texts as ``tokenizers`` does without special tokens; their strings are plain text."""
 
@@ -42,7 +48,7 @@ class ByteWordEncoder:
     stretch = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
     between = re.compile(f"(?<=[^{WHITE}])[{WHITE}]")
 
-    def __init__(self, path: str, limit: int = 500_000):
+    def __init__(self, path: str, limit: int = 700_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -65,7 +71,7 @@ class ByteWordEncoder:
         A full stop or comma after a letter is a token of its own, as is a lone line end between words.
         """
         if is_plain(word):
-            return np.array(plain_ids(self.model, word, SPACE), self.kind).tobytes()
+            return packed(plain_ids(self.model, word, SPACE), self.kind)
         if word[-1:] in (".", ",") and is_plain(word[:-1]):
             return (self.words.get(word[:-1]) or self._word(word[:-1])) + self.marks[word[-1]]
         line, end, rest = word.partition("\n")

@@ -138,7 +138,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     sizes = blocks.groupBy("file").agg(F.sum("tokens").alias("_tokens"))
     before = running_total(sizes, "file", "_tokens", "_before").select("file", "_before")
     return (blocks.mapInArrow(unpack, "file int, doc_id long, start long, n_tokens long, ids binary")
-            .join(before, "file").select("doc_id", (F.col("start") + F.col("_before")).alias("start"), "n_tokens", "ids"))
+            .join(F.broadcast(before), "file")  # one short row for each file of many millions of ids
+            .select("doc_id", (F.col("start") + F.col("_before")).alias("start"), "n_tokens", "ids"))
 
 
 def written_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
