@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendspark.llm.byte_words import is_plain, plain_ids
+from lendspark.llm.byte_words import is_plain, packed, plain_ids
 from lendspark.llm.frames import Remembered, running_total, staged, worker_memory
 from lendspark.sources.inputs import read_table
 
+UNSIGNED = np.dtype(np.uint32)
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -31,14 +32,14 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.words, self.stems = Remembered(self._encode), Remembered(self._tokenise, 200_000)
+        self.words, self.stems = Remembered(self._encode, 700_000), Remembered(self._tokenise, 500_000)
         self.marks = dict(zip((b".", b","), self._tokenise([b".", b","])))
 
     def _tokenise(self, words: list[bytes]) -> list[bytes]:
         texts = [w.decode() for w in words]
         rest = [t for t in texts if not is_plain(t)]
-        ids = {t: e.ids for t, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))}
-        return [np.array(ids[t] if t in ids else plain_ids(self.model, t.lower()), "<u4").tobytes() for t in texts]
+        ids = {t: e.ids for t, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))} if rest else {}
+        return [packed(ids[t] if t in ids else plain_ids(self.model, t.lower()), UNSIGNED) for t in texts]
 
     def _encode(self, words: list[bytes]) -> list[bytes]:
         """A full stop or comma after a letter is a token of its own, so the word is looked up without it."""
