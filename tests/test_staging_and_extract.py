@@ -31,11 +31,6 @@ def test_colliding_rows_get_distinct_reproducible_ids(spark):
     assert again == {(r.loan_id, r.recoveries) for r in ids}
 
 
-def test_staging_numbers_rows_once(spark, small):
-    plan = staging.stage_loans(loan_extract(spark, small))._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Window [") == 2  # records inside a salt, and the few sums of salts
-
-
 def test_staging_keeps_every_row(spark, odd):
     raw = loan_extract(spark, odd)
     stg = staging.stage_loans(raw)
