@@ -4,11 +4,11 @@ Delivery files land as Parquet files in one folder, one file per delivery, and a
 Structured Streaming's file source. Each job keeps its progress in a checkpoint folder, so a
 restart resumes after the last committed micro-batch:
 
-* ``start_fact_append`` takes one delivery file per micro-batch and appends its newly issued
-  loans to the fact. The append is tagged with the batch id, so a batch replayed after a
+* ``start_fact_append`` takes whole delivery files, up to 64 per micro-batch, and appends the
+  newly issued loans of each to the fact. The append is tagged with the batch id, so a batch replayed after a
   crash between the append and the checkpoint commit adds nothing.
-* ``start_dedup`` drops re-deliveries of a record seen within the last 30 days, keeping the
-  last sighting of each record as streaming state that expires 30 days after it.
+* ``start_dedup`` drops re-deliveries of a record seen within the last 30 days, comparing each
+  micro-batch with the stored arrivals of that time.
 * ``start_daily_status_counts`` counts rows per arrival day and status; every micro-batch's
   updated counts are stored under its batch id and the newest value per key wins.
 """
@@ -16,14 +16,11 @@ restart resumes after the last committed micro-batch:
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructType
 
 from lendspark.functions.keys import row_digest
 from lendspark.operators.loads import high_water_mark
@@ -31,11 +28,6 @@ from lendspark.operators.models import fct_loans
 from lendspark.operators.staging import stage_loans
 from lendspark.schema import DROP_COLUMNS, FACT_COLUMNS, RAW_COLUMNS
 from lendspark.sources.store import TableStore
-from lendspark.functions.shipping import ship_by_value
-
-ship_by_value(__name__)
-
-REDELIVERY_WINDOW = pd.Timedelta(days=30)
 
 
 def delivery_stream(spark: SparkSession, landing: str, schema: StructType,
@@ -105,63 +97,57 @@ def start_fact_append(spark: SparkSession, landing: str, schema: StructType, sto
 
 # -- dropping re-deliveries ---------------------------------------------------------------------
 
-def _redelivery_filter(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep rows whose record was not seen within the previous 30 days of arrival time.
+ARRIVALS = "delivery_arrivals"
+REDELIVERY_DAYS = 30
+
+
+def mark_redeliveries(batch: DataFrame, known: DataFrame, days: int = REDELIVERY_DAYS) -> DataFrame:
+    """The arrivals of a batch, each marked as new or as the re-delivery of an earlier one.
 
-    Copies of a record that arrive together (same arrival time) are re-deliveries of the one
-    with the smallest drop_id, so only that row per arrival time is kept while the record's
-    rows stream past; memory grows with distinct arrival times, not with copies. The kept
-    rows are then tested in arrival order against the last sighting. Delivery positions
-    (drop_id) follow arrival order, as the feed delivers files in order.
+    A row is a re-delivery if a copy with a smaller drop_id arrived at most ``days`` days before it.
+    Copies that arrived at the same moment are combined before they are shuffled: only the one with
+    the smallest drop_id can be new, and it stands for the others. So what a much-copied record
+    brings to one task grows with its arrival times, not with its copies. ``known`` holds the
+    arrivals of earlier batches: _digest, received_at and drop_id.
     """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    window_us = int(REDELIVERY_WINDOW.value // 1000)
-    last_seen = state.get[0] if state.exists else None
-    firsts: dict[int, pd.DataFrame] = {}
-    for pdf in batches:
-        arrival = pd.to_datetime(pdf["received_at"]).astype("datetime64[us]").astype("int64")
-        pdf = pdf.assign(arrival_key=arrival.values)
-        heads = pdf.loc[pdf.groupby("arrival_key")["drop_id"].idxmin()]
-        for row in heads.itertuples(index=True):
-            held = firsts.get(row.arrival_key)
-            if held is None or row.drop_id < held["drop_id"].iat[0]:
-                firsts[row.arrival_key] = heads.loc[[row.Index]]
-    kept = []
-    for at in sorted(firsts):
-        if last_seen is None or at - last_seen > window_us:
-            kept.append(firsts[at])
-        last_seen = at if last_seen is None else max(last_seen, at)
-    if kept:
-        yield pd.concat(kept).drop(columns=["_digest", "_event_time", "arrival_key"])
-    state.update((int(last_seen),))
-    state.setTimeoutTimestamp((int(last_seen) + window_us) // 1000 + 1)
-
-
-def dedup_rows(stream: DataFrame, watermark: str = "30 days") -> DataFrame:
-    """Delivery rows that are not re-deliveries, grouped by the exact text of the 41 columns."""
-    out_schema = StructType([f for f in stream.schema.fields if f.name in (*DROP_COLUMNS, *RAW_COLUMNS)])
-    state_schema = StructType([StructField("last_seen_us", LongType())])
-    keyed = (stream.withColumn("_digest", row_digest())
-             .withColumn("_event_time", F.col("received_at").cast("timestamp"))
-             .withWatermark("_event_time", watermark))
-    return keyed.groupBy("_digest").applyInPandasWithState(
-        _redelivery_filter, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def start_dedup(spark: SparkSession, landing: str, schema: StructType, sink: str, checkpoint: str,
+    row = F.struct(*DROP_COLUMNS, *RAW_COLUMNS)
+    heads = (batch.groupBy(row_digest().alias("_digest"), "received_at").agg(F.min_by(row, "drop_id").alias("_row"))
+             .select("_digest", "received_at", F.col("_row.drop_id").alias("drop_id"), "_row"))
+    both = heads.unionByName(known.select("_digest", "received_at", "drop_id"), allowMissingColumns=True)
+    first = F.expr(f"min(drop_id) OVER (PARTITION BY _digest ORDER BY received_at "
+                   f"RANGE BETWEEN INTERVAL {days} DAYS PRECEDING AND CURRENT ROW)")
+    marked = both.withColumn("is_new", first == F.col("drop_id")).where(F.col("_row").isNotNull())
+    return marked.select("_row.*", "_digest", F.to_date("received_at").alias("arrival_day"), "is_new")
+
+
+def start_dedup(spark: SparkSession, landing: str, schema: StructType, store: TableStore, checkpoint: str,
                 files_per_batch: int | None = 64, available_now: bool = True) -> StreamingQuery:
-    """Write non-re-delivered rows to a Parquet sink; the file sink commits each batch once.
+    """Store the arrivals of each micro-batch; ``clean_deliveries`` reads those that are new.
 
-    Rows of one record are ordered by drop_id inside each micro-batch, so a micro-batch may
-    take several files; ``files_per_batch`` bounds how many, and with it how many copies of
-    one record a single task handles per batch.
+    A batch is compared with stored arrivals of the 30 days before its earliest row, so a file that
+    comes late is treated like any other, and older arrivals are never read again. What was
+    reported as new stays so, also if a copy with a smaller drop_id comes in a later batch. A batch
+    is stored in one commit under its own tag: a restart neither loses nor repeats a row.
     """
-    rows = dedup_rows(delivery_stream(spark, landing, schema, files_per_batch=files_per_batch))
-    writer = (rows.writeStream.format("parquet").option("path", sink)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _trigger(writer, available_now).start()
+    if not store.exists(ARRIVALS):
+        empty = spark.createDataFrame([], schema)
+        store.replace(mark_redeliveries(empty, empty.withColumn("_digest", F.lit(""))), ARRIVALS)
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        earliest = batch.agg(F.to_date(F.min("received_at"))).first()[0]
+        if earliest is None:
+            return
+        recent = F.col("arrival_day") >= F.date_sub(F.lit(earliest), REDELIVERY_DAYS)
+        store.append(mark_redeliveries(batch, store.read(ARRIVALS).where(recent)), ARRIVALS,
+                     tag=batch_tag(spark, checkpoint, batch_id))
+
+    stream = delivery_stream(spark, landing, schema, files_per_batch=files_per_batch)
+    return _trigger(stream.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint), available_now).start()
+
+
+def clean_deliveries(store: TableStore) -> DataFrame:
+    """The delivered rows that are not re-deliveries, as they arrived."""
+    return store.read(ARRIVALS).where("is_new").select(*DROP_COLUMNS, *RAW_COLUMNS)
 
 
 # -- daily counts ---------------------------------------------------------------------------
@@ -223,9 +209,9 @@ marks AS (SELECT file_name, CASE WHEN (SELECT m FROM m0) IS NULL THEN NULL ELSE
 SELECT {fact_cols} FROM base
 UNION ALL SELECT {fact_cols} FROM batch JOIN marks USING (file_name) WHERE issue_date > hw"""
     dedup = f"""SELECT drop_id, file_name, received_at, {DUCK_RAW_COLUMNS} FROM (
-  SELECT *, max(received_at) OVER (PARTITION BY {DUCK_ROW_DIGEST} ORDER BY drop_id
-    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM loan_drops)
-WHERE prev IS NULL OR received_at - prev > INTERVAL 30 DAY"""
+  SELECT *, min(drop_id) OVER (PARTITION BY {DUCK_ROW_DIGEST} ORDER BY received_at
+    RANGE BETWEEN INTERVAL 30 DAY PRECEDING AND CURRENT ROW) AS first_id FROM loan_drops)
+WHERE first_id = drop_id"""
     daily = """SELECT date_trunc('day', received_at) AS window_start,
   date_trunc('day', received_at) + INTERVAL 1 DAY AS window_end, loan_status, count(*) AS n_rows
 FROM loan_drops GROUP BY 1, 2, 3"""

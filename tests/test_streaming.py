@@ -78,12 +78,12 @@ def test_fact_append_survives_a_restart(spark, tmp_path):
 def test_dedup_drops_recent_redeliveries_across_a_restart(spark, tmp_path):
     rows = _delivery_rows()
     names = [f"loans_{d}.csv" for d in range(6)]
-    landing, sink, ckpt = str(tmp_path / "landing"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    landing, store, ckpt = str(tmp_path / "landing"), TableStore(spark, str(tmp_path / "wh")), str(tmp_path / "ckpt")
     _land(spark, rows, landing, names[:2])
-    deliveries.start_dedup(spark, landing, _schema(spark), sink, ckpt, files_per_batch=1).awaitTermination()
+    deliveries.start_dedup(spark, landing, _schema(spark), store, ckpt, files_per_batch=1).awaitTermination()
     _land(spark, rows, landing, names[2:])
-    deliveries.start_dedup(spark, landing, _schema(spark), sink, ckpt, files_per_batch=1).awaitTermination()
-    got = sorted(r.drop_id for r in spark.read.parquet(sink).select("drop_id").collect())
+    deliveries.start_dedup(spark, landing, _schema(spark), store, ckpt, files_per_batch=1).awaitTermination()
+    got = sorted(r.drop_id for r in deliveries.clean_deliveries(store).select("drop_id").collect())
 
     pdf = pd.DataFrame(rows, columns=["drop_id", "file_name", "received_at", *RAW_COLUMNS]).sort_values("drop_id")
     last, keep = {}, []
@@ -127,10 +127,10 @@ def test_dedup_with_one_record_copied_many_times(spark, tmp_path):
             drop += 1
             rec = dict(hot) if i < copies else dict(hot, loan_amnt=str(9000 + drop))
             rows.append((drop, f"loans_{day}.csv", received, *[rec[c] for c in RAW_COLUMNS]))
-    landing, sink, ckpt = str(tmp_path / "landing"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    landing, store, ckpt = str(tmp_path / "landing"), TableStore(spark, str(tmp_path / "wh")), str(tmp_path / "ckpt")
     _land(spark, rows, landing, ["loans_0.csv", "loans_1.csv", "loans_4.csv"])
-    deliveries.start_dedup(spark, landing, _schema(spark), sink, ckpt).awaitTermination()
-    got = sorted(r.drop_id for r in spark.read.parquet(sink).select("drop_id").collect())
+    deliveries.start_dedup(spark, landing, _schema(spark), store, ckpt).awaitTermination()
+    got = sorted(r.drop_id for r in deliveries.clean_deliveries(store).select("drop_id").collect())
     first_hot = [1, 504, 807]  # first copy in each file
     ordinary = [r[0] for r in rows if r[4] != "7777"]
     assert got == sorted([first_hot[0], first_hot[2], *ordinary])
@@ -148,3 +148,24 @@ def test_a_new_checkpoint_skips_no_file(spark, tmp_path):
         deliveries.start_fact_append(spark, landing, _schema(spark), store, str(tmp_path / f"ckpt{day}")).awaitTermination()
         counts.append(store.read("fct_loans").count())
     assert counts[1] > counts[0] > 1
+
+
+def test_late_and_unordered_deliveries_are_kept(spark, tmp_path):
+    # Made-up feed: all rows hold one of two records. drop_id doesn't follow arrival in the second file.
+    first = {c: None for c in RAW_COLUMNS} | {"loan_amnt": "1"}
+    other = first | {"loan_amnt": "2"}
+    start = dt.datetime(2019, 6, 1)
+
+    def row(drop, file, day, rec):
+        return (drop, f"loans_{file}.csv", start + dt.timedelta(days=day), *[rec[c] for c in RAW_COLUMNS])
+
+    rows = [row(1, 0, 0, first), row(2, 0, 30, first),  # exactly 30 days on: a re-delivery
+            row(9, 1, 70, first), row(8, 1, 75, first), row(10, 1, 80, first),  # 8 arrived later than 9 but isn't its copy
+            row(11, 2, -61, other), row(12, 2, -61, first),  # months behind the newest arrival
+            row(13, 3, -40, other), row(14, 3, 111, first)]
+    landing, store, ckpt = str(tmp_path / "landing"), TableStore(spark, str(tmp_path / "wh")), str(tmp_path / "ckpt")
+    for i in range(4):
+        _land(spark, rows, landing, [f"loans_{i}.csv"])
+        deliveries.start_dedup(spark, landing, _schema(spark), store, ckpt).awaitTermination()
+    got = sorted(r.drop_id for r in deliveries.clean_deliveries(store).collect())
+    assert got == [1, 8, 9, 11, 12, 14]
