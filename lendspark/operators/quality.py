@@ -143,11 +143,14 @@ def rejection_reasons(loan_amount: Column, funded_amount: Column, interest_rate:
     return F.array_sort(F.array_compact(F.array(*[F.when(rules[n], F.lit(n)) for n in REASONS])))
 
 
-def tag_rejections(raw: DataFrame) -> DataFrame:
-    """The 41 raw columns unchanged and ``reasons``, the row rules each record breaks."""
+def tag_rejections(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The 41 raw columns unchanged and ``reasons``, the row rules each record breaks.
+
+    ``keep`` names further columns to carry; they come first.
+    """
     staged = {name: staged_expr(name, source) for name, source in STAGED_FROM_RAW
               if name in ("loan_amount", "funded_amount", "interest_rate", "issue_date", "loan_status")}
-    return raw.select(*RAW_COLUMNS, rejection_reasons(**staged).alias("reasons"))
+    return raw.select(*keep, *RAW_COLUMNS, rejection_reasons(**staged).alias("reasons"))
 
 
 def quarantine_split(raw: DataFrame) -> DataFrame:

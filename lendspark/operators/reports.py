@@ -79,6 +79,27 @@ def default_rate_table(loans: DataFrame, *by: str | Column) -> DataFrame:
             .withColumn("default_rate_pct", pct("n_defaults", "n_loans")))
 
 
+def exact_quantiles(rows: DataFrame, by: str, value: str, quantiles: dict[str, float]) -> DataFrame:
+    """Interpolated quantiles of ``value`` per group, and ``n_values``, its number of values that aren't NULL.
+
+    Equal values are counted first. Running counts over the different values then tell which of
+    them stand at the ranks beside each quantile, so no task holds the values of a group in memory.
+    """
+    counts = rows.where(F.col(value).isNotNull()).groupBy(by, value).agg(F.count("*").alias("_n"))
+    group = Window.partitionBy(by)
+    ranked = counts.select(by, value, "_n", F.sum("_n").over(group.orderBy(value)).alias("_upto"), F.sum("_n").over(group).alias("_all"))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_upto") > rank) & (F.col("_upto") - F.col("_n") <= rank), F.col(value)))
+
+    def quantile(q: float) -> Column:
+        place = (F.col("_all") - 1) * F.lit(q)
+        low, high = at(F.floor(place)), at(F.ceil(place))
+        return low + (high - low) * F.max(place - F.floor(place))
+
+    return ranked.groupBy(by).agg(F.sum("_n").alias("n_values"), *[quantile(q).alias(name) for name, q in quantiles.items()])
+
+
 # -- headline tables ------------------------------------------------------------------------
 
 def default_rate_by_grade(loans: DataFrame) -> DataFrame:
@@ -128,6 +149,28 @@ def loss_provision_by_grade(loans: DataFrame) -> DataFrame:
         .alias("provision"))
 
 
+def provision_backtest(loans: DataFrame) -> DataFrame:
+    """Credit loss of each issue year and grade, expected from the years before it, beside the actual one.
+
+    The default rate and the loss given default come from all loans of the grade issued in earlier
+    years, taken together, so no year's own outcome reaches its expectation.
+    """
+    years = loans.groupBy(F.year("issue_date").alias("issue_year"), "grade").agg(
+        n_loans(), n_defaults(), F.sum(zero_null("funded_amount")).alias("total_funded"),
+        F.sum(F.when(F.col("is_default"), zero_null("funded_amount")).otherwise(0.0)).alias("defaulted_funded"),
+        F.sum(net_loss()).alias("actual_loss"))
+    before = Window.partitionBy("grade").orderBy("issue_year").rowsBetween(Window.unboundedPreceding, -1)
+
+    def earlier(c: str) -> Column:
+        return F.sum(c).over(before)
+
+    expected = (ratio(earlier("n_defaults"), earlier("n_loans")) * ratio(earlier("actual_loss"), earlier("defaulted_funded"))
+                * F.col("total_funded"))
+    return years.withColumn("expected_loss", expected).select(
+        "issue_year", "grade", "n_loans", "total_funded", "expected_loss", "actual_loss",
+        ratio("expected_loss", "actual_loss").alias("expected_to_actual"))
+
+
 def risk_adjusted_return_by_grade(loans: DataFrame) -> DataFrame:
     agg = loans.groupBy("grade").agg(
         F.sum(zero_null("funded_amount")).alias("total_funded"),
@@ -304,11 +347,8 @@ def credit_age_default(loans: DataFrame) -> DataFrame:
 
 
 def income_quantiles_by_grade(loans: DataFrame) -> DataFrame:
-    qs = [0.1, 0.25, 0.5, 0.75, 0.9]
-    agg = (loans.where(F.col("annual_income").isNotNull()).groupBy("grade")
-           .agg(F.count(F.lit(1)).alias("n_incomes"), F.percentile("annual_income", qs).alias("_q")))
-    return agg.select("grade", "n_incomes",
-                      *[F.col("_q")[i].alias(f"p{int(q * 100)}") for i, q in enumerate(qs)])
+    quantiles = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
+    return exact_quantiles(loans, "grade", "annual_income", quantiles).withColumnRenamed("n_values", "n_incomes")
 
 
 def default_timing_curve(loans: DataFrame, horizon: int = 60) -> DataFrame:
@@ -531,11 +571,11 @@ FROM {_A} WHERE grade IS NOT NULL GROUP BY grade"""
 def rate_by_grade_describe(loans: DataFrame) -> DataFrame:
     """Interest-rate count, mean, sample deviation, extremes and interpolated quartiles per grade."""
     r = "interest_rate"
-    agg = (loans.where(F.col("grade").isNotNull()).groupBy("grade")
-           .agg(F.count(r).alias("n_rates"), F.avg(r).alias("mean"), F.stddev_samp(r).alias("std"),
-                F.min(r).alias("min"), F.percentile(r, [0.25, 0.5, 0.75]).alias("_q"), F.max(r).alias("max")))
-    return agg.select("grade", "n_rates", "mean", "std", "min", F.col("_q")[0].alias("p25"),
-                      F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max")
+    graded = loans.where(F.col("grade").isNotNull())
+    agg = graded.groupBy("grade").agg(F.count(r).alias("n_rates"), F.avg(r).alias("mean"), F.stddev_samp(r).alias("std"),
+                                      F.min(r).alias("min"), F.max(r).alias("max"))
+    quartiles = exact_quantiles(graded, "grade", r, {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    return agg.join(quartiles, "grade", "left").select("grade", "n_rates", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 VINTAGE_LOSS_CURVE_SQL = f"""WITH v AS (SELECT year(issue_date) AS issue_year, count(*) AS n_loans,
@@ -549,3 +589,12 @@ SELECT CAST(v.issue_year AS INTEGER) AS issue_year, CAST(m.month AS INTEGER) AS
   CASE WHEN v.funded <> 0 THEN 100.0 * coalesce((SELECT sum(loss) FROM d WHERE d.issue_year = v.issue_year
     AND d.dm <= m.month), 0) / v.funded END AS cum_loss_pct
 FROM v, m"""
+
+PROVISION_BACKTEST_SQL = f"""WITH l AS (SELECT year(issue_date) AS y, grade, is_default, coalesce(funded_amount, 0) AS funded, {_NET_LOSS} AS loss FROM {_M}),
+own AS (SELECT y, grade, count(*) AS n_loans, sum(funded) AS total_funded, sum(loss) AS actual_loss FROM l GROUP BY ALL),
+past AS (SELECT own.y, own.grade, count_if(is_default) / count(*) AS rate,
+    sum(loss) / nullif(sum(funded) FILTER (is_default), 0) AS severity
+  FROM own JOIN l ON l.grade IS NOT DISTINCT FROM own.grade AND l.y < own.y GROUP BY ALL)
+SELECT CAST(own.y AS INTEGER) AS issue_year, own.grade, n_loans, total_funded, rate * severity * total_funded AS expected_loss, actual_loss,
+  rate * severity * total_funded / nullif(actual_loss, 0) AS expected_to_actual
+FROM own LEFT JOIN past ON past.y = own.y AND past.grade IS NOT DISTINCT FROM own.grade"""

@@ -24,6 +24,7 @@ from lendspark.operators import (
     quality,
     reports,
     scorecard,
+    sharing,
     sketches,
     staging,
 )
@@ -155,6 +156,13 @@ def publish_clustered_fact(spark: SparkSession, data_dir: str, max_file_rows: in
     return publish.publish_clustered(_store(spark), fact, max_file_rows=max_file_rows)
 
 
+def publish_shareable_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of loans whose borrower details at least ten published loans share."""
+    store = _store(spark)
+    store.replace(sharing.shareable_loans(_raw(spark, data_dir), at_least=10), "shareable_loans")
+    return store.read("shareable_loans")
+
+
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary table of matured loans that every view of the dashboard can add up."""
     store = _store(spark)
@@ -378,6 +386,10 @@ def loss_provision_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.loss_provision_by_grade(_matured(spark, data_dir))
 
 
+def provision_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.provision_backtest(_matured(spark, data_dir))
+
+
 def risk_adjusted_return_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.risk_adjusted_return_by_grade(_matured(spark, data_dir))
 
@@ -470,6 +482,10 @@ def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(mart.RAW_TABLE)
 
 
+def load_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mart.load_landed_files(spark, _store(spark), inputs.extract_files(spark, data_dir), loaded_at=LOADED_AT)
+
+
 def csv_head_profile(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     rows, _ = csv_files.ingest_landed_files(inputs.extract_files(spark, data_dir), max_records=n)
     return rows

@@ -12,7 +12,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendspark.operators.extract import matured_extract, newest_issue_date
+from lendspark.functions.parsing import parse_month_date, safe_double, years_before
+from lendspark.operators.extract import load_stamp, matured_extract, newest_issue_date
 from lendspark.operators.loads import append_new_issues
 from lendspark.operators.models import (
     borrower_employment,
@@ -24,8 +25,10 @@ from lendspark.operators.models import (
     fct_loans,
     loan_status_flags,
 )
-from lendspark.operators.quality import data_quality_report
+from lendspark.operators.quality import data_quality_report, tag_rejections
 from lendspark.operators.staging import stage_loans
+from lendspark.schema import RAW_COLUMNS
+from lendspark.sources.csv_files import tag_landed_records
 from lendspark.sources.inputs import raw_part
 from lendspark.sources.store import TableStore
 
@@ -68,6 +71,49 @@ def publish_models(spark: SparkSession, store: TableStore, raw: DataFrame,
     return stg
 
 
+def load_landed_files(spark: SparkSession, store: TableStore, files: DataFrame, years: int = 5,
+                      loaded_at: str = "2024-01-01 00:00:00") -> DataFrame:
+    """Load landed CSV files into the mart and return what became of each file's records.
+
+    A record is malformed if its fields don't fit its file's header, else invalid if it breaks a row
+    rule, else not matured if it was issued after the cutoff, else loaded. The first two kinds are
+    kept in ``landed_quarantine`` (with the record's text) and ``quarantined_loans`` (with the
+    reasons). Loaded records replace the raw table, the dimensions and the fact, so a repeated run
+    doubles nothing. The 17 checks are stored as ``quality_report``, the result as ``landed_files``.
+
+    Raises ValueError before any write when no issue month parses.
+    """
+    tagged = tag_landed_records(files)
+    newest = newest_issue_date(tagged.where(~F.col("quarantined"))).first()[0]
+    if newest is None:
+        raise ValueError("no issue_d value parses as a month; refusing to load")
+    issued = parse_month_date("issue_d")
+    outcome = (F.when(F.col("quarantined"), "malformed").when(F.size("reasons") > 0, "invalid")
+               .when(issued > years_before(F.lit(newest), years), "not_matured").otherwise("loaded"))
+    judged = tag_rejections(tagged, keep=("file_id", "record_no", "raw_text", "quarantined")).withColumn("outcome", outcome)
+    store.replace(judged.drop("quarantined"), "landed_records", partition_by=["outcome"])
+    records = store.read("landed_records", schema=judged.drop("quarantined").schema)
+
+    def having(kind: str) -> DataFrame:
+        return records.where(F.col("outcome") == kind)
+
+    store.replace(having("malformed").select("file_id", "record_no", "raw_text"), "landed_quarantine")
+    store.replace(having("invalid").select("file_id", "record_no", *RAW_COLUMNS, "reasons"), "quarantined_loans")
+    store.replace(load_stamp(having("loaded").select(*RAW_COLUMNS, issued.alias("issue_date")), loaded_at), RAW_TABLE)
+    stg = publish_models(spark, store, store.read(RAW_TABLE))
+    store.replace(fct_loans(stg), "fct_loans")
+    store.replace(_stored_report(store, stg), "quality_report")
+
+    kinds = ("malformed", "invalid", "not_matured", "loaded")
+    funded = F.sum(F.when(F.col("outcome") == "loaded", safe_double("funded_amnt")))
+    counts = records.groupBy("file_id").agg(F.count("*").alias("n_records"), funded.alias("funded_amount"),
+                                            *[F.count_if(F.col("outcome") == kind).alias(f"n_{kind}") for kind in kinds])
+    numbers = [F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("n_records", *[f"n_{kind}" for kind in kinds])]
+    store.replace(files.select("file_id", "file_name").join(counts, "file_id", "left").select(
+        "file_id", "file_name", *numbers, F.coalesce("funded_amount", F.lit(0.0)).alias("funded_amount")), "landed_files")
+    return store.read("landed_files")
+
+
 RUN_LOG = "run_log"
 RUN_COLUMNS = ("run_number int, run_month string, raw_rows bigint, fact_rows_before bigint, appended_rows bigint, "
                "fact_rows_after bigint, failed_checks bigint")
@@ -117,6 +163,11 @@ def refresh_loan_mart(spark: SparkSession, raw: DataFrame, store: TableStore, ye
     load_raw_table(store, raw, years=years, n=n, seed=seed, loaded_at=loaded_at)
     stg = publish_models(spark, store, store.read(RAW_TABLE))
     append_new_issues(store, fct_loans(stg))
+    return _stored_report(store, stg)
+
+
+def _stored_report(store: TableStore, stg: DataFrame) -> DataFrame:
+    """The 17 checks of staged loans, the stored fact and its stored dimensions."""
     fct = store.read("fct_loans")
     fct.createOrReplaceTempView("fct_loans")
     dims = {"borrower_id": store.read("dim_borrowers"),
