@@ -6,15 +6,19 @@ shingles. Two documents are linked if their fingerprints differ in at most a few
 Links are found along the ring of the fingerprint's segments. If two fingerprints differ in
 at most t bits over m segments, then from some segment on, every chain of l consecutive segments
 (wrapping around) differs in at most l * t / m bits. While that budget is below one bit the
-chain must be equal, so fingerprints are indexed by those chains, and one that shares no chain
-with another is pruned. The rest are compared without forming all pairs of a crowded chain: two
-fingerprints within t bits have a value between them that lies within t / 2 bits of both, so
-each goes to the values around it, meets at most as many others there as there are bits, and
-passes the full bit count against the smallest of them.
+chain must be equal, so fingerprints are indexed by the longest such chain from each segment, and
+only those that share one are compared. A pair is dropped as soon as a longer chain from there
+exceeds its budget; the chain over the whole ring is the full bit count.
+
+A chain that very many fingerprints share is split, so that no task forms all its pairs: two
+fingerprints within t bits have a value between them that lies within t / 2 bits of both. Each
+goes to the values around it, meets at most as many others there as there are bits, and is
+compared with the smallest of them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -65,12 +69,19 @@ def _signed(value: int) -> int:
     return value - (1 << BITS) if value >> (BITS - 1) else value
 
 
-def equal_chain_masks(max_distance: int, segments: int) -> list[int]:
-    """For each segment as start, the bits of the longest chain whose budget is below one bit."""
-    length = next(n for n in range(segments, 0, -1) if n * max_distance < segments)
+def chain_mask(start: int, length: int, segments: int) -> int:
+    """The bits of ``length`` consecutive segments from ``start`` on, around the ring."""
     edges = [BITS * i // segments for i in range(segments + 1)]
-    parts = [(1 << edges[i + 1]) - (1 << edges[i]) for i in range(segments)]
-    return [sum(parts[(i + k) % segments] for k in range(length)) for i in range(segments)]
+    return sum((1 << edges[i % segments + 1]) - (1 << edges[i % segments]) for i in range(start, start + length))
+
+
+def _within_budgets(diff: Column, start: Column, max_distance: int, segments: int, equal: int) -> Column:
+    """Whether every chain from ``start`` that is longer than the ``equal`` one keeps to its share of the distance."""
+    def kept(i: int) -> Column:
+        return reduce(Column.__and__, [F.bit_count(diff.bitwiseAND(F.lit(_signed(chain_mask(i, n, segments))))) <= n * max_distance // segments
+                                       for n in range(equal + 1, segments + 1)])
+
+    return reduce(Column.__or__, [(start == i) & kept(i) for i in range(segments)])
 
 
 def _around(fp: Column, radius: int) -> Column:
@@ -79,26 +90,37 @@ def _around(fp: Column, radius: int) -> Column:
     return F.array(*[fp.bitwiseXOR(F.lit(_signed(f))) for f in flips])
 
 
-def near_links(prints: DataFrame, max_distance: int = 2, segments: int = 5) -> DataFrame:
+def _links_around(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Links (a, b) that connect all given fingerprints within ``max_distance`` bits, through the values between them."""
+    met = (prints.select(F.explode(_around(F.col("fp"), max_distance // 2)).alias("value"), F.struct("node", "fp").alias("one"))
+           .groupBy("value").agg(F.collect_list("one").alias("all")).where(F.size("all") > 1))
+    pairs = met.select(F.explode("all").alias("x"), F.array_min("all").alias("y"))
+    within = F.bit_count(F.col("x.fp").bitwiseXOR(F.col("y.fp"))) <= max_distance
+    return pairs.where((F.col("x.node") != F.col("y.node")) & within).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+
+
+def near_links(prints: DataFrame, max_distance: int = 2, segments: int = 5, crowd: int = 64) -> DataFrame:
     """Links (a, b) that connect all fingerprints within ``max_distance`` bits of each other.
 
-    ``prints`` has one row (fp, node) for each different fingerprint. Not every pair gets a
-    link of its own, but linked fingerprints are always connected. ``max_distance`` is even.
+    ``prints`` has one row (fp, node) for each different fingerprint. Chains shared by more than
+    ``crowd`` fingerprints are split. There not every pair gets a link of its own, but linked
+    fingerprints are always connected. ``max_distance`` is even.
     """
     if max_distance % 2 or not 0 < max_distance < segments:
         raise ValueError("max_distance must be even and below the number of segments")
-    chains = F.array(*[F.struct(F.lit(i).alias("start"), F.col("fp").bitwiseAND(F.lit(_signed(m))).alias("chain"))
-                       for i, m in enumerate(equal_chain_masks(max_distance, segments))])
+    equal = next(n for n in range(segments, 0, -1) if n * max_distance < segments)
+    chains = F.array(*[F.struct(F.lit(i).alias("start"), F.col("fp").bitwiseAND(F.lit(_signed(chain_mask(i, equal, segments)))).alias("chain"))
+                       for i in range(segments)])
     indexed = prints.select("fp", "node", F.inline(chains))
-    shared = indexed.groupBy("start", "chain").count().where("count > 1").drop("count")
-    candidates = join_hot(indexed, shared, ["start", "chain"], "left_semi").select("fp", "node").distinct()
-    met = (candidates.select(F.explode(_around(F.col("fp"), max_distance // 2)).alias("value"),
-                             F.struct("node", "fp").alias("one"))
-           .groupBy("value").agg(F.collect_list("one").alias("all")).where(F.size("all") > 1))
-    pairs = met.select(F.explode("all").alias("x"), F.array_min("all").alias("y"))
-    within = F.bit_count(F.col("x.fp").bitwiseXOR(F.col("y.fp"))) <= max_distance
-    return pairs.where((F.col("x.node") != F.col("y.node")) & within).select(
-        F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    shared = indexed.groupBy("start", "chain").agg(F.count("*").alias("sharing")).where("sharing > 1")
+    candidates = staged(join_hot(indexed, shared, ["start", "chain"]), "chain-candidates")
+
+    groups = candidates.where(F.col("sharing") <= crowd).groupBy("start", "chain").agg(F.collect_list(F.struct("node", "fp")).alias("all"))
+    pairs = groups.select("start", "all", F.explode("all").alias("x")).select("start", "x", F.explode("all").alias("y"))
+    diff = F.col("x.fp").bitwiseXOR(F.col("y.fp"))
+    close = pairs.where((F.col("x.node") > F.col("y.node")) & _within_budgets(diff, F.col("start"), max_distance, segments, equal))
+    crowded = candidates.where(F.col("sharing") > crowd).select("fp", "node").distinct()
+    return close.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).union(_links_around(crowded, max_distance)).distinct()
 
 
 def near_copies(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:

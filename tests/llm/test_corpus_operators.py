@@ -76,14 +76,15 @@ def test_near_copies_match_all_pairs(spark, texts):
     assert [(got[i].fingerprint, got[i].component_id) for i in range(len(texts))] == [(f"{p:016x}", r) for p, r in zip(prints, root)]
 
 
-def test_links_connect_every_pair_within_two_bits(spark):
+@pytest.mark.parametrize("crowd", [1, 12, 64])
+def test_links_connect_every_pair_within_two_bits(spark, crowd):
     rng = np.random.default_rng(5)
     values = {int(v) for v in rng.integers(0, 1 << 62, 20)}
     for v in list(values):  # crowds of fingerprints around each other
         values |= {v ^ (1 << int(a)) ^ (1 << int(b)) for a, b in rng.integers(0, 62, (15, 2))}
     values = sorted(values)
     prints = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "fp long, node long")
-    got = {r.node: r.component for r in components(near_copies.near_links(prints)).collect()}
+    got = {r.node: r.component for r in components(near_copies.near_links(prints, crowd=crowd)).collect()}
     root = list(range(len(values)))
     near = [[j for j, b in enumerate(values) if (a ^ b).bit_count() <= 2] for a in values]
     for _ in values:
