@@ -39,7 +39,7 @@ def delivery_stream(spark: SparkSession, landing: str, schema: StructType,
     return reader.parquet(landing).select(*DROP_COLUMNS, *RAW_COLUMNS)
 
 
-def _trigger(writer, available_now: bool):
+def run_trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
@@ -92,7 +92,7 @@ def start_fact_append(spark: SparkSession, landing: str, schema: StructType, sto
 
     stream = delivery_stream(spark, landing, schema, files_per_batch=files_per_batch)
     writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
+    return run_trigger(writer, available_now).start()
 
 
 # -- dropping re-deliveries ---------------------------------------------------------------------
@@ -142,7 +142,7 @@ def start_dedup(spark: SparkSession, landing: str, schema: StructType, store: Ta
                      tag=batch_tag(spark, checkpoint, batch_id))
 
     stream = delivery_stream(spark, landing, schema, files_per_batch=files_per_batch)
-    return _trigger(stream.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint), available_now).start()
+    return run_trigger(stream.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint), available_now).start()
 
 
 def clean_deliveries(store: TableStore) -> DataFrame:
@@ -175,7 +175,7 @@ def start_daily_status_counts(spark: SparkSession, landing: str, schema: StructT
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(save)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now).start()
+    return run_trigger(writer, available_now).start()
 
 
 def latest_counts(store: TableStore, table: str = "daily_status_counts") -> DataFrame:

@@ -11,7 +11,7 @@ import pandas as pd
 from lendspark.operators import loads, models, staging
 from lendspark.schema import RAW_COLUMNS
 from lendspark.sources.store import TableStore
-from lendspark.streaming import deliveries
+from lendspark.streaming import alerts, deliveries
 
 SCHEMA = "drop_id long, file_name string, received_at timestamp_ntz, " + ", ".join(f"`{c}` string" for c in RAW_COLUMNS)
 
@@ -169,3 +169,23 @@ def test_late_and_unordered_deliveries_are_kept(spark, tmp_path):
         deliveries.start_dedup(spark, landing, _schema(spark), store, ckpt).awaitTermination()
     got = sorted(r.drop_id for r in deliveries.clean_deliveries(store).collect())
     assert got == [1, 8, 9, 11, 12, 14]
+
+
+def test_alerts_for_loans_that_get_worse_across_a_restart(spark, tmp_path):
+    # Made-up loans: one gets worse twice, one is new, and the export holds two different ones under one key.
+    def record(loan, status, paid="10"):
+        return {c: None for c in RAW_COLUMNS} | {"loan_amnt": loan, "funded_amnt": "100", "total_rec_prncp": paid, "loan_status": status}
+
+    late, grace, default = "Late (31-120 days)", "In Grace Period", "Charged Off"
+    export = [record("1", "Current"), record("1", "Current"), record("3", "Current"), record("3", "Current", "20")]
+    feed = [(0, "1", grace), (0, "2", late), (0, "3", late), (1, "1", grace), (1, "1", "no such status"), (1, "1", default),
+            (2, "1", "Current"), (2, "2", default), (2, "1", late)]  # the first of file 2 repeats the export's record
+    rows = [(i, f"loans_{f}.csv", dt.datetime(2020, 1, 1 + f), *[record(loan, status)[c] for c in RAW_COLUMNS])
+            for i, (f, loan, status) in enumerate(feed)]
+    extract = spark.createDataFrame([tuple(r[c] for c in RAW_COLUMNS) for r in export], ", ".join(f"`{c}` string" for c in RAW_COLUMNS))
+    landing, store, ckpt = str(tmp_path / "landing"), TableStore(spark, str(tmp_path / "wh")), str(tmp_path / "ckpt")
+    for files in (["loans_0.csv"], ["loans_1.csv", "loans_2.csv"]):
+        _land(spark, rows, landing, files)
+        alerts.start_delinquency_alerts(landing, _schema(spark), store, ckpt, extract).awaitTermination()
+    got = sorted((r.drop_id, r.from_status, r.to_status, r.unpaid_principal) for r in alerts.delinquency_alerts(store).collect())
+    assert got == [(0, "current", "grace_period", 90.0), (5, "grace_period", "default", 90.0), (7, "late", "default", 90.0)]
