@@ -57,12 +57,10 @@ def parse_landed_files(files: DataFrame, max_records: int | None = None) -> Data
     body = F.slice("_recs", 2, F.greatest(F.size("_recs") - 1, F.lit(0)))
     if max_records is not None:
         body = F.slice(body, 1, max_records)
-    exploded = recs.select("file_id", F.col("_recs")[0].alias("_header"),
-                           F.posexplode(body).alias("_pos", "record"))
-    return exploded.select(
-        "file_id", (F.col("_pos") + 1).cast("int").alias("record_no"), "record",
-        split_fields(F.col("record")).alias("_fields"),
-        split_fields(F.col("_header")).alias("_names"))
+    headed = recs.select("file_id", split_fields(F.col("_recs")[0]).alias("_names"), body.alias("_body"))  # once per file
+    exploded = headed.select("file_id", "_names", F.posexplode("_body").alias("_pos", "record"))
+    return exploded.select("file_id", (F.col("_pos") + 1).cast("int").alias("record_no"), "record",
+                           split_fields(F.col("record")).alias("_fields"), "_names")
 
 
 def tag_landed_records(files: DataFrame, columns: Sequence[str] = RAW_COLUMNS,
