@@ -103,3 +103,11 @@ def test_many_copies_are_expanded_in_chunks(spark, odd):
     assert sorted(map(tuple, chunked)) == sorted(map(tuple, whole))
     big = staging.stage_loans(raw, chunk=1)
     assert sorted(map(tuple, big.collect()), key=repr) == sorted(map(tuple, staging.stage_loans(raw).collect()), key=repr)
+
+
+def test_only_rows_that_may_share_their_key_are_numbered(spark):
+    keys = spark.createDataFrame([(f"k{i}",) for i in range(3000)] + [(f"k{i}",) for i in range(0, 3000, 100)] + [(None,)] * 2, "key string")
+    marked = keys.select("key", staging.shares_key(keys, ["key"], blocks=8).alias("shared")).collect()
+    alone = [r.shared for r in marked if r.key is not None and int(r.key[1:]) % 100]
+    assert len(alone) == 2970 and sum(alone) < 10
+    assert all(r.shared for r in marked if r.key is None or not int(r.key[1:]) % 100)
