@@ -29,6 +29,8 @@ from pyspark.sql.types import StructType
 
 _SEGMENT = re.compile(r"^(\d{20})-([rap])-([A-Za-z0-9_.=-]+)$")
 
+CODEC = "zstd"  # half the size of Spark's default for the tables' many hash keys
+
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"  # how Spark names the folder of rows without a value
 
 
@@ -131,7 +133,7 @@ class TableStore:
         path = self._new_segment(name, "r", None)
         if sort_within:
             df = df.sortWithinPartitions(*sort_within)
-        writer = df.write.mode("errorifexists").option("maxRecordsPerFile", max_file_rows)
+        writer = df.write.mode("errorifexists").option("compression", CODEC).option("maxRecordsPerFile", max_file_rows)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -140,7 +142,7 @@ class TableStore:
     def replace_partitions(self, df: DataFrame, name: str, column: str) -> str:
         """Replace every partition of ``column`` that df has rows for; the others stay as they are."""
         path = self._new_segment(name, "p", None)
-        df.write.mode("errorifexists").partitionBy(column).parquet(path)
+        df.write.mode("errorifexists").option("compression", CODEC).partitionBy(column).parquet(path)
         return path
 
     def append(self, df: DataFrame, name: str, tag: str | None = None, partition_by: Sequence[str] = ()) -> str | None:
@@ -151,5 +153,5 @@ class TableStore:
         if tag is not None and any(s.kind == "a" and s.tag == tag for s in live):
             return None
         path = self._new_segment(name, "a", tag)
-        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+        df.write.mode("errorifexists").option("compression", CODEC).partitionBy(*partition_by).parquet(path)
         return path
