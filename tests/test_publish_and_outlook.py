@@ -65,6 +65,14 @@ def test_texts_survive_a_csv_destination(spark, tmp_path):
     assert got == [("t", "id", 10, 0, 10), ("t", "title", 10, 1, 9)]
 
 
+def test_values_are_counted_per_column_and_by_exact_text(spark):
+    key = "0123456789abcdef" * 2
+    table = spark.createDataFrame([(t,) for t in (key, key, key.upper(), key + "\n", "", None)], "loan_id string")
+    counted = profile.column_profile(spark, {"t": table})
+    assert "Generate" not in counted._jdf.queryExecution().optimizedPlan().toString()  # one column at a time, not all cells together
+    assert [tuple(r) for r in counted.collect()] == [("t", "loan_id", 6, 1, 4)]
+
+
 def test_without_a_destination_nothing_is_copied(spark, small):
     with pytest.warns(UserWarning, match="lendspark.export.path"):
         assert catalog.export_mart_tables(spark, small).count() == 0
