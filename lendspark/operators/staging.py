@@ -156,7 +156,9 @@ def stage_loans(raw: DataFrame, loaded_at: str | None = None, within: tuple[str,
     carry = ["_loaded_at"] if "_loaded_at" in raw.columns else []
     keys = [*within, "loan_hash"]
     keyed = raw.select(*within, loan_hash().alias("loan_hash"), *RAW_COLUMNS, *carry)
-    shared = shares_key(keyed, keys)
+    # A random part that is always true keeps Spark from moving this test below the hash. There it would
+    # name all key columns, and the optimizer's inferred constraints would multiply with each of them.
+    shared = shares_key(keyed, keys) & (F.rand(0) >= 0)
 
     def typed(rows: DataFrame, *numbering: str) -> DataFrame:
         return rows.select(*keys, *numbering, *[staged_expr(s, r).alias(s) for s, r in STAGED_FROM_RAW],
