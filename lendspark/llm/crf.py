@@ -13,12 +13,14 @@ from __future__ import annotations
 
 import re
 import sys
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
 
 FEATURES = 1 << 17
 LONGEST_WORD = 30
+REMEMBERED = 3_000_000  # characters of text whose scores a tagger keeps
 # Fractions, superscripts and the like count as word characters for patterns, but are no letters.
 NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
 words_of = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]{{1,{LONGEST_WORD}}}").findall
@@ -38,6 +40,56 @@ def word_features(word: str, lexicon: dict[str, str]) -> list[int]:
     return [crc32(n.encode()) % FEATURES for n in names]
 
 
+def _crc_table() -> np.ndarray:
+    table = np.arange(256, dtype=np.uint32)
+    for _ in range(8):
+        table = np.where(table & 1, (table >> 1) ^ np.uint32(0xEDB88320), table >> 1)
+    return table
+
+
+CRC_TABLE = _crc_table()
+
+
+def ascii_word_scores(words: list[str], lexicon: dict[str, str], weights: np.ndarray) -> np.ndarray:
+    """The summed weights of the ``word_features`` of lower-case ASCII words, for all words side by side."""
+    letters = np.frombuffer("".join([f"<{w}>" for w in words]).encode("ascii"), np.uint8)
+    size = np.fromiter(map(len, words), np.int64, len(words))
+    end = np.cumsum(size + 2) - 1  # where each word's ">" is
+    start = end - size  # where its first letter is
+
+    def crc(before, letter):  # the CRC-32 of a longer text, without the last inversion
+        return CRC_TABLE[(before ^ letter) & 0xFF] ^ (before >> 8)
+
+    def weight(codes):
+        return weights[~codes & (FEATURES - 1)]
+
+    def begun(letter: str) -> np.ndarray:
+        return np.full(len(words), ~np.uint32(crc32(letter.encode())), np.uint32)
+
+    triple = np.full(len(letters) - 2, 0xFFFFFFFF, np.uint32)
+    for i in range(3):
+        triple = crc(triple, letters[i:len(letters) - 2 + i])
+    inside = np.ones(len(triple), bool)
+    inside[end[:-1]] = inside[end[:-1] - 1] = False  # the others reach into the next word
+    total = np.add.reduceat(weight(triple[inside]), np.cumsum(size) - size)
+    for n in range(1, 5):
+        long = np.flatnonzero(size >= n)
+        code = begun("s")[long]
+        for i in range(n, 0, -1):
+            code = crc(code, letters[end[long] - i])
+        total[long] += weight(code)
+    part, whole = begun("p"), begun("w")
+    for n in range(int(size.max())):
+        long = np.flatnonzero(size > n)
+        letter = letters[start[long] + n]
+        whole[long] = crc(whole[long], letter)
+        if n < 5:
+            part[long] = crc(part[long], letter)
+            total[long] += weight(part[long])
+    listed = np.fromiter((crc32(f"l{lexicon.get(w, '')}".encode()) for w in words), np.uint32, len(words))
+    return total + weight(whole) + weights[listed & (FEATURES - 1)]
+
+
 def forward_backward(scores: np.ndarray, first: np.ndarray, start: np.ndarray, change: np.ndarray):
     """Label probabilities (n, k) of n words, and the expected label changes (k, k).
 
@@ -99,10 +151,12 @@ class Tagger:
         self._forget()
 
     def _forget(self):
-        self.index, self.known = {}, np.empty((0, len(self.labels)), np.float32)
+        self.index, self.held = {}, 0  # remembered pieces of text, and their characters
+        self.begin, self.count = np.empty(0, np.int64), np.empty(0, np.int64)  # where a piece's words are in ``known``
+        self.known = np.empty((0, len(self.labels)), np.float32)
 
     def __getstate__(self):
-        return self.__dict__ | {"index": {}, "known": self.known[:0]}
+        return self.__dict__ | {"index": {}, "held": 0, "begin": self.begin[:0], "count": self.count[:0], "known": self.known[:0]}
 
     def fit(self, texts: list[list[str]], tags: list[np.ndarray], rounds: int = 40, rate: float = 0.15, decay: float = 1e-6) -> Tagger:
         """Learn from texts as lists of words and their label numbers, by Adam on the whole likelihood."""
@@ -134,29 +188,52 @@ class Tagger:
                 p -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
         return self
 
-    def _rows(self, words: list[str]) -> np.ndarray:
-        """Where each word's scores are in ``known``; those of new words are added."""
-        found = list(map(self.index.get, words))
+    def _scores(self, words: list[str]) -> np.ndarray:
+        """The label scores of words, some thousands at a time to bound memory."""
+        out = np.empty((len(words), len(self.labels)), np.float32)
+        plain = [i for i, w in enumerate(words) if w.isascii()]
+        for at in range(0, len(plain), 4096):
+            rows = plain[at:at + 4096]
+            out[rows] = ascii_word_scores([words[i] for i in rows], self.lexicon, self.weights)
+        for i, w in enumerate(words):
+            if not w.isascii():
+                out[i] = self.weights[word_features(w, self.lexicon)].sum(axis=0)
+        return out
+
+    def _entries(self, pieces: list[str]) -> np.ndarray:
+        """The number under which each piece is remembered; new ones are cut into words and added."""
+        found = list(map(self.index.get, pieces))
         if None in found:
-            if len(self.index) > 300_000:
+            if self.held > REMEMBERED:
                 self._forget()
-            new = list({w for w in words if w not in self.index})
-            scores = [self.weights[word_features(w, self.lexicon)].sum(axis=0) for w in new]
-            self.index.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.known = np.concatenate([self.known, np.array(scores, np.float32)])
-            found = list(map(self.index.__getitem__, words))
-        return np.array(found)
+            new = list({p for p in pieces if p not in self.index})
+            words = [words_of(lower_case(p)) for p in new]
+            count = np.array([len(w) for w in words])
+            self.index.update(zip(new, range(len(self.count), len(self.count) + len(new))))
+            self.held += sum(map(len, new))
+            self.begin = np.concatenate([self.begin, len(self.known) + np.cumsum(count) - count])
+            self.count = np.concatenate([self.count, count])
+            self.known = np.concatenate([self.known, self._scores(list(chain.from_iterable(words)))])
+            found = list(map(self.index.__getitem__, pieces))
+        return np.array(found, np.int64)
 
     def chances(self, texts: list[list[str]]) -> list[np.ndarray]:
-        """For each text, the label probabilities of its words."""
-        sizes = np.array([len(t) for t in texts], np.int64)
+        """For each text, the label probabilities of its words.
+
+        A text is a list of pieces, cut at white space or finer. Pieces recur, so each is cut into
+        words and scored once.
+        """
+        entries = self._entries([p for t in texts for p in t])
+        count = self.count[entries]
+        ends = np.cumsum(count)
+        borders = np.concatenate([[0], ends])[np.cumsum([0, *map(len, texts)])]  # of texts, in words
         out = np.empty((0, len(self.labels)))
-        if sizes.sum():
-            rows = self._rows([w for t in texts for w in t])
+        if borders[-1]:
+            rows = np.repeat(self.begin[entries] - ends + count, count) + np.arange(borders[-1])
             first = np.zeros(len(rows), bool)
-            first[(np.cumsum(sizes) - sizes)[sizes > 0]] = True
+            first[borders[:-1][np.diff(borders) > 0]] = True
             out, _ = forward_backward(self.known[rows].astype(float), first, self.start, self.change)
-        return np.split(out, np.cumsum(sizes)[:-1]) if texts else []
+        return np.split(out, borders[1:-1]) if texts else []
 
 
 def blocks_of(texts: list[str | None], size: int = 2_000_000):

@@ -83,8 +83,7 @@ def find_toxicity(docs: DataFrame, tagger: Tagger | None, carry: tuple[str, ...]
         for batch in batches:
             scores, spans = [], []
             for texts in blocks_of(batch["text"].to_pylist()):
-                words = [words_of(lower_case(t)) for t in texts]
-                for text, found in zip(texts, model.chances(words) if model else [()] * len(texts)):
+                for text, found in zip(texts, model.chances([t.split() for t in texts]) if model else [()] * len(texts)):
                     toxic = found[:, 1] if len(found) else np.zeros(0)
                     scores.append(document_score(toxic))
                     spans.append(_spans(text, toxic > 0.5) if (toxic > 0.5).any() else [])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lendspark.llm import chat, exact_copies, language, near_copies, packing, pieces, quality, repeats, sharding, toxicity
 from lendspark.llm.components import components
-from lendspark.llm.crf import lower_case, word_features, words_of
+from lendspark.llm.crf import Tagger, lower_case, word_features, words_of
 from lendspark.sources.store import TableStore
 
 SCHEMA = "doc_id long, text string, lang string, source string, spans string"
@@ -301,3 +301,18 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
 def test_folds_follow_the_id_as_text(spark):
     rows = spark.range(50).select("id", language.fold_of(F.col("id"), 3).alias("f")).collect()
     assert all(r.f == zlib.crc32(str(r.id).encode()) % 3 for r in rows)
+
+
+def test_pieces_of_text_score_like_their_words():
+    random = np.random.default_rng(1)
+    tagger = Tagger(["a", "b", "c"], {"house": "b"})
+    tagger.weights, tagger.change = random.normal(size=tagger.weights.shape), random.normal(size=(3, 3))
+    words = ["a", "of", "the", "house", "lettersandmoreletters", "straße"]
+    expected = [tagger.weights[word_features(w, tagger.lexicon)].sum(axis=0) for w in words]
+    assert np.allclose(tagger._scores(words), expected, atol=1e-5)
+    texts = ["The house,of 12 (Straße) a-b the house", " 3 = 4 ", "", "the"]
+    by_piece = tagger.chances([t.split() for t in texts])
+    by_word = tagger.chances([words_of(lower_case(t)) for t in texts])
+    assert [len(t) for t in by_piece] == [8, 0, 0, 1]
+    assert all(np.allclose(a, b) for a, b in zip(by_piece, by_word, strict=True))
+    assert tagger.index["house,of"] < len(tagger.index)  # remembered as a whole
