@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendspark.llm.crf import Tagger, blocks_of, lower_case, words_of
+from lendspark.llm.crf import Tagger, blocks_of, words_of
 from lendspark.llm.frames import worker_memory
 from lendspark.sources.inputs import read_table
 
@@ -71,8 +71,7 @@ def label_languages(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
         for batch in batches:
             names, scores, shares = [], [], []
             for texts in blocks_of(batch["text"].to_pylist()):
-                words = [words_of(lower_case(t)) for t in texts]
-                for found in model.chances(words) if model else [()] * len(words):
+                for found in model.chances([t.split() for t in texts]) if model else [()] * len(texts):
                     part = found.mean(axis=0) if len(found) else None
                     names.append(UNKNOWN if part is None else model.labels[int(part.argmax())])
                     scores.append(0.0 if part is None else min(1.0, float(part.max())))
