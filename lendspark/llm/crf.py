@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import re
 import sys
-from itertools import chain
+from itertools import chain, compress, repeat
+from operator import is_
 from zlib import crc32
 
 import numpy as np
@@ -31,6 +32,12 @@ def lower_case(text: str) -> str:
     return text.replace("\u0130", "i").lower()  # the one letter whose lower case takes two characters
 
 
+def piece_words(piece: str) -> list[str]:
+    """The words of a piece of text; most pieces are one word, perhaps with a mark after it."""
+    word = piece[:-1] if piece[-1:] in (".", ",") else piece
+    return [word] if len(word) <= LONGEST_WORD and word.isalpha() else words_of(piece)
+
+
 def word_features(word: str, lexicon: dict[str, str]) -> list[int]:
     """Hashed features of a lower-case word."""
     marked = f"<{word}>"
@@ -50,15 +57,22 @@ def _crc_table() -> np.ndarray:
 CRC_TABLE = _crc_table()
 
 
-def ascii_word_scores(words: list[str], lexicon: dict[str, str], weights: np.ndarray) -> np.ndarray:
-    """The summed weights of the ``word_features`` of lower-case ASCII words, for all words side by side."""
-    letters = np.frombuffer("".join([f"<{w}>" for w in words]).encode("ascii"), np.uint8)
+def word_scores(words: list[str], lexicon: dict[str, str], weights: np.ndarray) -> np.ndarray:
+    """The summed weights of the ``word_features`` of lower-case words, for all words side by side."""
+    data = np.frombuffer("".join([f"<{w}>" for w in words]).encode(), np.uint8)
+    letters = np.flatnonzero((data & 0xC0) != 0x80)  # where each character's UTF-8 bytes begin
+    width = np.diff(letters, append=len(data))
+    widest = int(width.max())
     size = np.fromiter(map(len, words), np.int64, len(words))
     end = np.cumsum(size + 2) - 1  # where each word's ">" is
     start = end - size  # where its first letter is
 
-    def crc(before, letter):  # the CRC-32 of a longer text, without the last inversion
-        return CRC_TABLE[(before ^ letter) & 0xFF] ^ (before >> 8)
+    def crc(before, at):  # the CRC-32 of a text longer by the characters ``at``, without the last inversion
+        code = CRC_TABLE[(before ^ data[letters[at]]) & 0xFF] ^ (before >> 8)
+        for i in range(1, widest):
+            long = np.flatnonzero(width[at] > i)
+            code[long] = CRC_TABLE[(code[long] ^ data[letters[at][long] + i]) & 0xFF] ^ (code[long] >> 8)
+        return code
 
     def weight(codes):
         return weights[~codes & (FEATURES - 1)]
@@ -68,7 +82,7 @@ def ascii_word_scores(words: list[str], lexicon: dict[str, str], weights: np.nda
 
     triple = np.full(len(letters) - 2, 0xFFFFFFFF, np.uint32)
     for i in range(3):
-        triple = crc(triple, letters[i:len(letters) - 2 + i])
+        triple = crc(triple, slice(i, len(letters) - 2 + i))
     inside = np.ones(len(triple), bool)
     inside[end[:-1]] = inside[end[:-1] - 1] = False  # the others reach into the next word
     total = np.add.reduceat(weight(triple[inside]), np.cumsum(size) - size)
@@ -76,12 +90,12 @@ def ascii_word_scores(words: list[str], lexicon: dict[str, str], weights: np.nda
         long = np.flatnonzero(size >= n)
         code = begun("s")[long]
         for i in range(n, 0, -1):
-            code = crc(code, letters[end[long] - i])
+            code = crc(code, end[long] - i)
         total[long] += weight(code)
     part, whole = begun("p"), begun("w")
     for n in range(int(size.max())):
         long = np.flatnonzero(size > n)
-        letter = letters[start[long] + n]
+        letter = start[long] + n
         whole[long] = crc(whole[long], letter)
         if n < 5:
             part[long] = crc(part[long], letter)
@@ -191,30 +205,31 @@ class Tagger:
     def _scores(self, words: list[str]) -> np.ndarray:
         """The label scores of words, some thousands at a time to bound memory."""
         out = np.empty((len(words), len(self.labels)), np.float32)
-        plain = [i for i, w in enumerate(words) if w.isascii()]
-        for at in range(0, len(plain), 4096):
-            rows = plain[at:at + 4096]
-            out[rows] = ascii_word_scores([words[i] for i in rows], self.lexicon, self.weights)
-        for i, w in enumerate(words):
-            if not w.isascii():
-                out[i] = self.weights[word_features(w, self.lexicon)].sum(axis=0)
+        ascii = np.fromiter(map(str.isascii, words), bool, len(words))
+        for rows in (np.flatnonzero(ascii), np.flatnonzero(~ascii)):  # apart, as one-byte letters are faster
+            for at in range(0, len(rows), 4096):
+                part = rows[at:at + 4096]
+                out[part] = word_scores([words[i] for i in part.tolist()], self.lexicon, self.weights)
         return out
 
     def _entries(self, pieces: list[str]) -> np.ndarray:
         """The number under which each piece is remembered; new ones are cut into words and added."""
         found = list(map(self.index.get, pieces))
-        if None in found:
+        missing = list(compress(range(len(found)), map(is_, found, repeat(None))))
+        if missing:
             if self.held > REMEMBERED:
                 self._forget()
-            new = list({p for p in pieces if p not in self.index})
-            words = [words_of(lower_case(p)) for p in new]
+                missing = range(len(pieces))
+            new = list({pieces[i] for i in missing})
+            words = [piece_words(lower_case(p)) for p in new]
             count = np.array([len(w) for w in words])
             self.index.update(zip(new, range(len(self.count), len(self.count) + len(new))))
             self.held += sum(map(len, new))
             self.begin = np.concatenate([self.begin, len(self.known) + np.cumsum(count) - count])
             self.count = np.concatenate([self.count, count])
             self.known = np.concatenate([self.known, self._scores(list(chain.from_iterable(words)))])
-            found = list(map(self.index.__getitem__, pieces))
+            for i in missing:
+                found[i] = self.index[pieces[i]]
         return np.array(found, np.int64)
 
     def chances(self, texts: list[list[str]]) -> list[np.ndarray]:
@@ -234,16 +249,3 @@ class Tagger:
             first[borders[:-1][np.diff(borders) > 0]] = True
             out, _ = forward_backward(self.known[rows].astype(float), first, self.start, self.change)
         return np.split(out, borders[1:-1]) if texts else []
-
-
-def blocks_of(texts: list[str | None], size: int = 2_000_000):
-    """Split a list of texts into runs of about ``size`` characters, to bound memory."""
-    run, held = [], 0
-    for t in texts:
-        run.append(t or "")
-        held += len(run[-1])
-        if held > size:
-            yield run
-            run, held = [], 0
-    if run:
-        yield run

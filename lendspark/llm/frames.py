@@ -92,3 +92,16 @@ class Remembered(dict):
             self.update(zip(new, self.compute(new)))
             found = list(map(self.__getitem__, keys))
         return found
+
+
+def blocks_of(texts: list[str | None], size: int = 2_000_000):
+    """Split a list of texts into runs of about ``size`` characters, to bound memory."""
+    run, held = [], 0
+    for t in texts:
+        run.append(t or "")
+        held += len(run[-1])
+        if held > size:
+            yield run
+            run, held = [], 0
+    if run:
+        yield run

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendspark.llm.crf import Tagger, blocks_of, words_of
-from lendspark.llm.frames import worker_memory
+from lendspark.llm.crf import Tagger, words_of
+from lendspark.llm.frames import blocks_of, worker_memory
 from lendspark.sources.inputs import read_table
 
 UNKNOWN = "und"

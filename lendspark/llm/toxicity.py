@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendspark.llm.crf import Tagger, blocks_of, lower_case, words_of
-from lendspark.llm.frames import worker_memory
+from lendspark.llm.crf import Tagger, lower_case, words_of
+from lendspark.llm.frames import blocks_of, worker_memory
 from lendspark.llm.language import fold_of
 from lendspark.sources.inputs import read_table
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lendspark.llm import chat, exact_copies, language, near_copies, packing, pieces, quality, repeats, sharding, toxicity
 from lendspark.llm.components import components
-from lendspark.llm.crf import Tagger, lower_case, word_features, words_of
+from lendspark.llm.crf import FEATURES, Tagger, lower_case, piece_words, word_features, word_scores, words_of
 from lendspark.sources.store import TableStore
 
 SCHEMA = "doc_id long, text string, lang string, source string, spans string"
@@ -316,3 +316,14 @@ def test_pieces_of_text_score_like_their_words():
     assert [len(t) for t in by_piece] == [8, 0, 0, 1]
     assert all(np.allclose(a, b) for a, b in zip(by_piece, by_word, strict=True))
     assert tagger.index["house,of"] < len(tagger.index)  # remembered as a whole
+
+
+def test_words_of_any_script_are_scored_side_by_side():
+    words, weights = ["a", "straße", "日本", "𐐨b", "naïve", "plain"], np.random.default_rng(5).normal(size=(FEATURES, 2))
+    want = [weights[word_features(w, {"naïve": "x"})].sum(axis=0) for w in words]
+    assert np.allclose(word_scores(words, {"naïve": "x"}, weights), want)
+
+
+def test_words_of_a_piece_are_runs_of_letters():
+    for piece in ["", ".", "word", "word,", "two.words", "x²", "½", "日本語.", "a" * 30, "a" * 31 + ".", "a_b", "٣a"]:
+        assert piece_words(piece) == words_of(piece), piece
