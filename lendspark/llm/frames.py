@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Sequence
+from itertools import compress, repeat
+from operator import is_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,23 +81,30 @@ class Remembered(dict):
     def of(self, keys: list) -> list:
         """The result for each key; those that are missing are computed in one call."""
         found = list(map(self.get, keys))
-        if None in found:
+        missing = list(compress(range(len(keys)), map(is_, found, repeat(None))))
+        if missing:
             if len(self) > self.limit // 2:
                 self.older = dict(self)
                 self.clear()
-                found = [None] * len(keys)
-            new = []
-            for k in {k for k, value in zip(keys, found) if value is None}:
-                value = self.older.get(k)
-                if value is None:
-                    new.append(k)
-                else:
-                    self[k] = value
+            asked = [keys[i] for i in missing]
+            older = list(map(self.older.get, asked))
+            self.update((k, value) for k, value in zip(asked, older) if value is not None)
+            new = list(set(compress(asked, map(is_, older, repeat(None)))))
             self.update(zip(new, self.compute(new)))
-            found = list(map(self.__getitem__, keys))
+            for i, key in zip(missing, asked):
+                found[i] = self[key]
         return found
 
 
+def joined_parts(parts: list[bytes], codes: np.ndarray, borders: np.ndarray) -> list[bytes]:
+    """For each stretch of ``codes`` between two ``borders``, the parts with those numbers, joined."""
+    chosen = pa.array(parts, pa.large_binary()).take(pa.array(codes))
+    _, places, data = chosen.buffers()
+    at = np.frombuffer(places, np.int64, len(chosen) + 1)[borders].tolist()
+    data = memoryview(data or b"")
+    return [bytes(data[a:b]) for a, b in zip(at, at[1:])]
+
+
 def blocks_of(texts: list[str | None], size: int = 2_000_000):
     """Split a list of texts into runs of about ``size`` characters, to bound memory."""
     run, held = [], 0

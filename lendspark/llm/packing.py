@@ -13,11 +13,12 @@ from collections import defaultdict, deque
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendspark.llm.byte_words import is_plain, packed, plain_ids
-from lendspark.llm.frames import Remembered, running_total, staged, worker_memory
+from lendspark.llm.frames import Remembered, blocks_of, joined_parts, running_total, staged, worker_memory
 from lendspark.sources.inputs import read_table
 
 UNSIGNED = np.dtype(np.uint32)
@@ -49,10 +50,16 @@ class WordEncoder:
 
     def __call__(self, text: str | None, end_id: int) -> np.ndarray:
         """The text's ids, ``end_id`` last."""
-        data = (text or "").encode()
-        if b"<|" not in data:  # special tokens are told apart by case, other words are not
-            data = data.lower()
-        return np.frombuffer(b"".join(self.words.of(data.split())) + end_id.to_bytes(4, "little"), "<u4")
+        return self.all([text], end_id)[0]
+
+    def all(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
+        """The ids of many texts; a word that recurs in them is looked up once."""
+        cased = pa.array([t or "" for t in texts], pa.large_string())
+        # special tokens are told apart by case, other words are not
+        split = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(cased, "<|"), cased, pc.ascii_lower(cased)))
+        words, end = split.values.dictionary_encode(), end_id.to_bytes(4, "little")
+        known = self.words.of(words.dictionary.cast(pa.large_binary()).to_pylist())
+        return [np.frombuffer(ids + end, "<u4") for ids in joined_parts(known, words.indices.to_numpy(), split.offsets.to_numpy())]
 
 
 def fill_windows(queues: dict, owed: dict, shares: dict, at: int, window: int, grain: int):
@@ -98,7 +105,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int = 2048, m
     def tokenise(batches):
         encode = worker_memory(f"words {tokenizer}", lambda: WordEncoder(tokenizer))
         for batch in batches:
-            ids = [encode(t, end_id).astype(short) for t in batch["text"].to_pylist()]
+            ids = [i.astype(short) for texts in blocks_of(batch["text"].to_pylist(), 8_000_000) for i in encode.all(texts, end_id)]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["source"], pa.array([len(i) for i in ids], pa.int64()),
                  pa.array([i.tobytes() for i in ids], pa.binary())], ["doc_id", "source", "tokens", "ids"])

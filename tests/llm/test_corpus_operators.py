@@ -327,3 +327,11 @@ def test_words_of_any_script_are_scored_side_by_side():
 def test_words_of_a_piece_are_runs_of_letters():
     for piece in ["", ".", "word", "word,", "two.words", "x²", "½", "日本語.", "a" * 30, "a" * 31 + ".", "a_b", "٣a"]:
         assert piece_words(piece) == words_of(piece), piece
+
+
+def test_packed_ids_are_the_tokenizers():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [None, "", "  Two  words. ", "A\x0bb\x1cc\x85d", "Straße ÄÖ, İI", "x <|endoftext|> Y", "日本語 😀.", "same Same same, same."]
+    want = [Tokenizer.from_file(path).encode(t or "", add_special_tokens=False).ids + [1] for t in texts]
+    assert [ids.tolist() for ids in packing.WordEncoder(path).all(texts, 1)] == want
