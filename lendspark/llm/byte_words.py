@@ -1,8 +1,8 @@
 """Token ids of texts by a byte-level tokenizer, each word looked up once.
 
 Such a tokenizer splits text before the last space ahead of a word, so what stands between two
-spaces can be encoded on its own and remembered. Texts with longer runs of white space are split
-before each run instead.
+spaces can be encoded on its own and remembered, and so can what follows a line end. Texts with
+longer runs of white space are split before each run instead.
 """
 
 from __future__ import annotations
@@ -11,11 +11,14 @@ import re
 import struct
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from lendspark.llm.frames import Remembered
+from lendspark.llm.frames import Remembered, joined_parts
 
 # Characters of Unicode's White_Space property, as a pattern's character class.
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LETTERS = "A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"  # all below character 256
 PART = 1 << 20  # characters split at a time, which bounds memory for very long texts
 
 
@@ -41,10 +44,26 @@ def packed(ids: list[int], kind: np.dtype) -> bytes:
     return struct.pack(f"<{len(ids)}{kind.char}", *ids)
 
 
+def looked_up(texts: pa.ListArray, memory: Remembered, marks: tuple[bytes, bytes]) -> list[bytes]:
+    """The ids of each text, given as its list of words; a word that recurs in them is looked up once.
+
+    A full stop or comma after a letter is a token of its own, so the word is looked up without it.
+    ``marks`` has the ids of the two.
+    """
+    words = texts.values.dictionary_encode()
+    forms = words.dictionary
+    marked = pc.match_substring_regex(forms, f"[{LETTERS}][.,]$")
+    stems = pc.if_else(marked, pc.ascii_rtrim(forms, ".,"), forms).dictionary_encode()
+    known = pa.array(memory.of(stems.dictionary.cast(pa.large_binary()).to_pylist()), pa.large_binary()).take(stems.indices)
+    kind = pc.if_else(marked, pc.if_else(pc.ends_with(forms, "."), 1, 2), 0)
+    ends = pa.array([b"", *marks], pa.large_binary()).take(kind)
+    return joined_parts(pc.binary_join_element_wise(known, ends, pa.scalar(b"", pa.large_binary())), words.indices, texts.offsets.to_numpy())
+
+
 class ByteWordEncoder:
     """Encodes texts as ``tokenizers`` does without special tokens; their strings are plain text."""
 
-    run = re.compile(f"[{WHITE}] (?:[{WHITE}]|\\Z)")
+    run = re.compile(f"[{WHITE}]{{2}}(?:[{WHITE}]|\\Z)")
     stretch = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
     between = re.compile(f"(?<=[^{WHITE}])[{WHITE}]")
 
@@ -53,49 +72,47 @@ class ByteWordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        size = self.tokenizer.get_vocab_size()
-        self.kind = np.dtype("<u2" if size <= 1 << 16 else "<u4")
-        self.size, self.marks = size, {m: self._ids(m).tobytes() for m in ".,\n"}
         self.model = self.tokenizer.model
-        self.words, self.stretches = Remembered(self._words, limit), Remembered(self._stretches, limit // 10)
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
-
-    def _stretches(self, stretches: list[str]) -> list[bytes]:
-        return [self._ids(s).tobytes() for s in stretches]
-
-    def _word(self, word: str) -> bytes:
-        """Ids of a word that follows a space.
-
-        A full stop or comma after a letter is a token of its own, as is a lone line end between words.
-        """
-        if is_plain(word):
-            return packed(plain_ids(self.model, word, SPACE), self.kind)
-        if word[-1:] in (".", ",") and is_plain(word[:-1]):
-            return (self.words.get(word[:-1]) or self._word(word[:-1])) + self.marks[word[-1]]
-        line, end, rest = word.partition("\n")
-        if line and rest and not (line[-1].isspace() or rest[0].isspace()):
-            return (self.words.get(line) or self._word(line)) + self.marks[end] + self.stretches.of([rest])[0]
-        return self._ids(" " + word).tobytes()
-
-    def _words(self, words: list[str]) -> list[bytes]:
-        return list(map(self._word, words))
-
-    def _part(self, text: str) -> bytes:
-        if self.run.search(text):
-            return b"".join(self.stretches.of(self.stretch.findall(text)))
-        head, *words = text.split(" ")
-        return b"".join([*self.stretches.of([head]), *self.words.of(words)])
-
-    def __call__(self, text: str | None, end_id: int) -> np.ndarray:
-        """The text's ids, ``end_id`` last; a missing text is empty."""
-        text, at, parts = text or "", 0, []
+        self.size = self.tokenizer.get_vocab_size()
+        self.kind = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
+        self.stop, self.comma, self.line = self._encode([".", ",", "\n"])
+        self.words, self.stretches = Remembered(self._words, limit), Remembered(self._encode, limit // 10)
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [packed(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of words that follow a space, or start with a line end and follow nothing else."""
+        lines = [self.line if w[:1] == b"\n" else b"" for w in words]
+        words = [w[1:].decode() if line else " " + w.decode() for w, line in zip(words, lines)]
+        rest = [w for w in words if not is_plain(w.removeprefix(" "))]
+        ids = dict(zip(rest, self._encode(rest)))
+        return [line + (ids[w] if w in ids else packed(plain_ids(self.model, w.removeprefix(" "), "" if line else SPACE), self.kind))
+                for w, line in zip(words, lines)]
+
+    def _smooth(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts without runs of white space: each is cut before every space and line end."""
+        lines = pa.array(["\n" + t.replace("\n", " \n") for t in texts], pa.large_string())
+        return [ids[len(self.line):] for ids in looked_up(pc.split_pattern(lines, " "), self.words, (self.stop, self.comma))]
+
+    def _parts(self, text: str) -> list[str]:
+        at, parts = 0, []
         while len(text) - at > PART:
             cut = self.between.search(text, at + PART)
             if not cut:
                 break
-            parts.append(self._part(text[at:cut.start()]))
+            parts.append(text[at:cut.start()])
             at = cut.start()
-        parts += [self._part(text[at:]), end_id.to_bytes(self.kind.itemsize, "little")]
-        return np.frombuffer(b"".join(parts), self.kind)
+        return [*parts, text[at:]]
+
+    def __call__(self, text: str | None, end_id: int) -> np.ndarray:
+        """The text's ids, ``end_id`` last; a missing text is empty."""
+        return self.all([text], end_id)[0]
+
+    def all(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
+        """The ids of many texts, ``end_id`` last in each."""
+        parts, end = [self._parts(t or "") for t in texts], end_id.to_bytes(self.kind.itemsize, "little")
+        rough = [[bool(self.run.search(p)) for p in of_text] for of_text in parts]
+        smooth = iter(self._smooth([p for ps, rs in zip(parts, rough) for p, r in zip(ps, rs) if not r]))
+        return [np.frombuffer(b"".join([*(b"".join(self.stretches.of(self.stretch.findall(p))) if r else next(smooth)
+                                          for p, r in zip(ps, rs)), end]), self.kind) for ps, rs in zip(parts, rough)]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import compress, repeat
 from operator import is_
 
@@ -67,6 +67,19 @@ def worker_memory(name: str, build: Callable[[], object]) -> object:
     return memory[name]
 
 
+def lean(run: Callable[[Iterator], Iterator], rows: int = 1000) -> Callable[[Iterator], Iterator]:
+    """``run`` over batches of at most ``rows`` rows, in a Python worker that first drops its memory.
+
+    Workers outlive an operator. One that needs no memory would else run beside what the operator
+    before it left there, and hold thousands of texts in several forms at once.
+    """
+    def run_lean(batches):
+        sys.__dict__.get("_lendspark_worker_memory", {}).clear()
+        yield from run(batch.slice(at, rows) for batch in batches for at in range(0, batch.num_rows, rows))
+
+    return run_lean
+
+
 class Remembered(dict):
     """Results of a function of many arguments at once, kept for those seen lately.
 
@@ -96,9 +109,9 @@ class Remembered(dict):
         return found
 
 
-def joined_parts(parts: list[bytes], codes: np.ndarray, borders: np.ndarray) -> list[bytes]:
-    """For each stretch of ``codes`` between two ``borders``, the parts with those numbers, joined."""
-    chosen = pa.array(parts, pa.large_binary()).take(pa.array(codes))
+def joined_parts(parts: pa.Array, codes: pa.Array, borders: np.ndarray) -> list[bytes]:
+    """For each stretch of ``codes`` between two ``borders``, the parts (large binary) with those numbers, joined."""
+    chosen = parts.take(codes)
     _, places, data = chosen.buffers()
     at = np.frombuffer(places, np.int64, len(chosen) + 1)[borders].tolist()
     data = memoryview(data or b"")

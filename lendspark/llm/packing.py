@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendspark.llm.byte_words import is_plain, packed, plain_ids
-from lendspark.llm.frames import Remembered, blocks_of, joined_parts, running_total, staged, worker_memory
+from lendspark.llm.byte_words import is_plain, looked_up, packed, plain_ids
+from lendspark.llm.frames import Remembered, blocks_of, running_total, staged, worker_memory
 from lendspark.sources.inputs import read_table
 
 UNSIGNED = np.dtype(np.uint32)
@@ -33,8 +33,8 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.words, self.stems = Remembered(self._encode, 700_000), Remembered(self._tokenise, 500_000)
-        self.marks = dict(zip((b".", b","), self._tokenise([b".", b","])))
+        self.words = Remembered(self._tokenise, 600_000)
+        self.marks = tuple(self._tokenise([b".", b","]))
 
     def _tokenise(self, words: list[bytes]) -> list[bytes]:
         texts = [w.decode() for w in words]
@@ -42,12 +42,6 @@ class WordEncoder:
         ids = {t: e.ids for t, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))} if rest else {}
         return [packed(ids[t] if t in ids else plain_ids(self.model, t.lower()), UNSIGNED) for t in texts]
 
-    def _encode(self, words: list[bytes]) -> list[bytes]:
-        """A full stop or comma after a letter is a token of its own, so the word is looked up without it."""
-        marks = [w[-1:] if w[-1:] in self.marks and w[-2:-1].isalpha() else b"" for w in words]
-        stems = self.stems.of([w[:-1] if m else w for w, m in zip(words, marks)])
-        return [ids + self.marks[m] if m else ids for ids, m in zip(stems, marks)]
-
     def __call__(self, text: str | None, end_id: int) -> np.ndarray:
         """The text's ids, ``end_id`` last."""
         return self.all([text], end_id)[0]
@@ -57,9 +51,8 @@ class WordEncoder:
         cased = pa.array([t or "" for t in texts], pa.large_string())
         # special tokens are told apart by case, other words are not
         split = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(cased, "<|"), cased, pc.ascii_lower(cased)))
-        words, end = split.values.dictionary_encode(), end_id.to_bytes(4, "little")
-        known = self.words.of(words.dictionary.cast(pa.large_binary()).to_pylist())
-        return [np.frombuffer(ids + end, "<u4") for ids in joined_parts(known, words.indices.to_numpy(), split.offsets.to_numpy())]
+        end = end_id.to_bytes(4, "little")
+        return [np.frombuffer(ids + end, "<u4") for ids in looked_up(split, self.words, self.marks)]
 
 
 def fill_windows(queues: dict, owed: dict, shares: dict, at: int, window: int, grain: int):

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.llm.byte_words import ByteWordEncoder
-from lendspark.llm.frames import running_total, staged, worker_memory
+from lendspark.llm.frames import blocks_of, running_total, staged, worker_memory
 from lendspark.llm.huffman import Code, code_lengths
 from lendspark.sources.inputs import read_table
 from lendspark.sources.scratch import new_location
@@ -34,7 +34,7 @@ def tokenised(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     def run(batches):
         encode = worker_memory(f"byte words {tokenizer}", lambda: ByteWordEncoder(tokenizer))
         for batch in batches:
-            ids = [encode(t, end_id) for t in batch["text"].to_pylist()]
+            ids = [i for texts in blocks_of(batch["text"].to_pylist(), 8_000_000) for i in encode.all(texts, end_id)]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([len(i) for i in ids], pa.int64()), pa.array([i.tobytes() for i in ids], pa.binary())],
                 ["doc_id", "tokens", "ids"])
@@ -48,8 +48,7 @@ def id_counts(tokens: DataFrame, kind: np.dtype, size: int) -> np.ndarray:
     def count(batches):
         total = np.zeros(size, np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                total += np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=size)
+            total += np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), kind), minlength=size)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 

@@ -8,10 +8,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lendspark.llm import chat, exact_copies, language, near_copies, packing, pieces, quality, repeats, sharding, toxicity
+from lendspark.llm import chat, exact_copies, frames, language, near_copies, packing, pieces, quality, repeats, sharding, toxicity
 from lendspark.llm.components import components
 from lendspark.llm.crf import FEATURES, Tagger, lower_case, piece_words, word_features, word_scores, words_of
 from lendspark.sources.store import TableStore
@@ -335,3 +336,12 @@ def test_packed_ids_are_the_tokenizers():
     texts = [None, "", "  Two  words. ", "A\x0bb\x1cc\x85d", "Straße ÄÖ, İI", "x <|endoftext|> Y", "日本語 😀.", "same Same same, same."]
     want = [Tokenizer.from_file(path).encode(t or "", add_special_tokens=False).ids + [1] for t in texts]
     assert [ids.tolist() for ids in packing.WordEncoder(path).all(texts, 1)] == want
+
+
+def test_a_lean_function_drops_worker_memory_and_gets_few_rows_at_a_time():
+    kept = frames.worker_memory("made up for the test", lambda: [1])
+    assert frames.worker_memory("made up for the test", list) is kept
+    rows = pa.RecordBatch.from_pydict({"n": list(range(2500))})
+    sizes = frames.lean(lambda batches: (b.num_rows for b in batches))(iter([rows, rows.slice(0, 0), rows.slice(2400)]))
+    assert list(sizes) == [1000, 1000, 500, 100]
+    assert frames.worker_memory("made up for the test", list) == []

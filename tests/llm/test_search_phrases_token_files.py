@@ -169,6 +169,16 @@ def test_word_memory_gives_the_tokenizers_ids(tokenizer, monkeypatch, part):
         assert encode(text, 0).tolist() == library(text), repr(text)
 
 
+def test_texts_encoded_together_share_their_words(tokenizer):
+    encode, library = ByteWordEncoder(tokenizer), _library(tokenizer)
+    texts = [None, "", "\xa0", "One two,\ntwo. One", "two\n\nOne", "two \ntwo\n", "two\n\n", " two  One ", "é. É, 日.\n日", "a\t\n\tb"]
+    assert [ids.tolist() for ids in encode.all(texts, 0)] == [library(t) for t in texts]
+    asked = []
+    encode.words.compute = lambda words: asked.extend(words) or encode._words(words)
+    encode.all(["new newer\nnew", "newer, new.\nnewer."], 0)
+    assert sorted(asked) == [b"\nnew", b"\nnewer", b"new", b"newer"]
+
+
 @pytest.mark.parametrize("sizes", [{}, {"file_tokens": 3000, "block_tokens": 500}])
 def test_token_files_give_every_id_back(spark, texts, tokenizer, sizes):
     library, path = _library(tokenizer), new_location(spark, "token-files")
