@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendspark.llm.frames import join_hot, staged
+from lendspark.llm.frames import join_hot, lean, staged
 from lendspark.sources.inputs import read_table
 
 SHORTEST, USUAL_BITS, LONGEST = 256, 11, 65536
@@ -80,7 +80,7 @@ def exact_copies(docs: DataFrame, hash_bits: int = 64) -> DataFrame:
                                              ["chunk_id", "chunk"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    recipes = staged(texts.mapInArrow(describe, "doc_id long, recipe binary, text_sha256 string"), "recipes")
+    recipes = staged(texts.mapInArrow(lean(describe), "doc_id long, recipe binary, text_sha256 string"), "recipes")
     chunks = texts.select("text").mapInArrow(contents, "chunk_id long, chunk binary").distinct()
     clashes = staged(chunks.groupBy("chunk_id").count().where("count > 1").select("chunk_id"), "chunk-clashes")
     if not clashes.isEmpty():

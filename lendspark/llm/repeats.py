@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendspark.llm.frames import join_hot, staged
+from lendspark.llm.frames import join_hot, lean, staged
 from lendspark.sources.inputs import read_table
 
 GRAM = 32
@@ -180,7 +180,7 @@ def repeated_spans(texts: DataFrame, length: int = 200, crowd: int = CROWD, bloc
                 (bucket, content, keys, start, windows), (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
                 ["bucket", "content", "key", "start", "windows"])
 
-    dealt = texts.mapInArrow(deal, STRETCH)
+    dealt = texts.mapInArrow(lean(deal), STRETCH)
     n, low, high = F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high")
     shared = dealt.groupBy("bucket").agg(n, low, high).where("n > 1").select("bucket", "n", (F.col("low") == F.col("high")).alias("equal"))
     met = staged(join_hot(dealt, shared, ["bucket"]), "shared-stretches")
@@ -211,7 +211,7 @@ def repeated_spans(texts: DataFrame, length: int = 200, crowd: int = CROWD, bloc
     parts = (join_hot(kinds.select("bucket", "one.*"), different, ["bucket"])
              .groupBy("key").agg(F.collect_list(F.struct("bucket", "n", "start", "windows")).alias("parts")))
     dealt_out = staged(texts.join(parts, "key").mapInArrow(
-        cut, "bucket long, key long, start int, windows int, part binary"), "mixed-stretches")
+        lean(cut), "bucket long, key long, start int, windows int, part binary"), "mixed-stretches")
     sorted_buckets = dealt_out.where("part is not null").repartition("bucket").sortWithinPartitions("bucket")
     found = sorted_buckets.mapInArrow(_sort_buckets(length, block_bytes), "key long, start int, windows int")
     single = dealt_out.where("part is null").drop("part")
@@ -257,7 +257,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, carry: tuple[str, ...] =
     found = spans.groupBy("key").agg(F.collect_list(F.struct("start", "windows")).alias("found"))
     schema = [f"`{name}` {kind}" for name, kind in texts.select(*same).dtypes]
     schema += ["n_bytes long", "spans array<struct<start int, end int>>", "kept binary", "rest string"]
-    return texts.join(found, "key", "left").mapInArrow(cut, ", ".join(schema))
+    return texts.join(found, "key", "left").mapInArrow(lean(cut), ", ".join(schema))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
